@@ -58,22 +58,9 @@ def _month_number(name: Column) -> Column:
     return expr
 
 
-def _is_leap(y: Column) -> Column:
-    return ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-
-
-def _valid_day(y: Column, m: Column, d: Column) -> Column:
-    days = (
-        F.when(m == 2, F.when(_is_leap(y), 29).otherwise(28))
-        .when(m.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-    return (y >= 1) & (y <= 9999) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= days)
-
-
 def _date(y: Column, m: Column, d: Column) -> Column:
-    """The date y-m-d, or null when it names no real day."""
-    return F.when(F.coalesce(_valid_day(y, m, d), F.lit(False)), F.make_date(y, m, d))
+    """The date y-m-d, or null when it names no real day (strict calendar check)."""
+    return F.try_to_date(F.format_string("%04d-%02d-%02d", y, m, d), "yyyy-MM-dd")
 
 
 def _century(yy: Column, pivot: int) -> Column:
@@ -87,37 +74,34 @@ def _year(text: Column, pivot: int) -> Column:
 
 
 def parse_date(c: Column, pivot: int = 50) -> Column:
-    """Free-form sale date to a date: first matching layout of ``DATE_LAYOUTS``, then ISO date-time."""
+    """Free-form sale date to a date: first matching layout of ``DATE_LAYOUTS``, then ISO date-time.
+
+    The shape regexes decide which layouts can apply; the numbers are then
+    read from one split of the value, so the expression stays small.
+    """
     v = strip_ws(c)
+    parts = F.split(v, r"[-/., ]+")
 
-    a, b = _group(v, _NUM_SEP, 1), _group(v, _NUM_SEP, 3)
-    y = _year(F.regexp_extract(v, _NUM_SEP, 4), pivot)
-    num_sep = F.coalesce(_date(y, a, b), _date(y, b, a))
+    def num(i: int) -> Column:
+        return F.get(parts, i - 1).try_cast("int")
 
-    year_first = _date(_group(v, _YEAR_FIRST, 1), _group(v, _YEAR_FIRST, 3), _group(v, _YEAR_FIRST, 4))
+    def year(i: int) -> Column:
+        return _year(F.get(parts, i - 1), pivot)
 
-    dotted = _date(
-        _year(F.regexp_extract(v, _DOTTED, 3), pivot), _group(v, _DOTTED, 2), _group(v, _DOTTED, 1)
-    )
-
-    def part(start: int, length: int) -> Column:
+    def sub(start: int, length: int) -> Column:
         return F.substring(v, start, length).try_cast("int")
 
-    eight = F.coalesce(_date(part(1, 4), part(5, 2), part(7, 2)), _date(part(5, 4), part(1, 2), part(3, 2)))
-
-    name_first = _date(
-        _group(v, _NAME_FIRST, 3), _month_number(F.regexp_extract(v, _NAME_FIRST, 1)), _group(v, _NAME_FIRST, 2)
-    )
-    day_first = _date(
-        _group(v, _DAY_FIRST, 3), _month_number(F.regexp_extract(v, _DAY_FIRST, 2)), _group(v, _DAY_FIRST, 1)
-    )
-
-    hh, mi, ss = _group(v, _ISO_DATETIME, 4), _group(v, _ISO_DATETIME, 5), _group(v, _ISO_DATETIME, 6)
+    a, b = num(1), num(2)
+    num_sep = F.coalesce(_date(year(3), a, b), _date(year(3), b, a))
+    year_first = _date(num(1), num(2), num(3))
+    dotted = _date(year(3), num(2), num(1))
+    eight = F.coalesce(_date(sub(1, 4), sub(5, 2), sub(7, 2)), _date(sub(5, 4), sub(1, 2), sub(3, 2)))
+    name_first = _date(num(3), _month_number(F.get(parts, 0)), num(2))
+    day_first = _date(num(3), _month_number(F.get(parts, 1)), num(1))
     iso = F.when(
-        (hh <= 23) & (mi <= 59) & (ss <= 59),
-        _date(_group(v, _ISO_DATETIME, 1), _group(v, _ISO_DATETIME, 2), _group(v, _ISO_DATETIME, 3)),
+        (sub(12, 2) <= 23) & (sub(15, 2) <= 59) & (sub(18, 2) <= 59),
+        _date(sub(1, 4), sub(6, 2), sub(9, 2)),
     )
-
     return (
         F.when(v.rlike(_NUM_SEP), num_sep)
         .when(v.rlike(_YEAR_FIRST), year_first)

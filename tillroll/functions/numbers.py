@@ -29,8 +29,8 @@ def clean_numeric(c: Column) -> Column:
 def normalize_id(c: Column) -> Column:
     """Digits optionally followed by '.0...' become a plain integer string; anything else null."""
     v = strip_ws(c)
-    digits = F.regexp_extract(v, _ID_SHAPE, 1)
-    return F.when(v.rlike(_ID_SHAPE), F.regexp_replace(digits, r"^0+(?=[0-9])", ""))
+    digits = F.ltrim(F.substring_index(v, ".", 1), F.lit("0"))
+    return F.when(v.rlike(_ID_SHAPE), F.when(digits == "", F.lit("0")).otherwise(digits))
 
 
 def phone_digits(c: Column, min_digits: int = 10) -> Column:

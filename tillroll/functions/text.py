@@ -2,36 +2,46 @@
 
 White space follows Unicode (tab, line breaks, no-break space, the
 information separators 0x1C-0x1F, ...), as a Python ``str.split()`` does.
+The common cases use character-set built-ins (``btrim``, ``translate``,
+``instr``) rather than regular expressions; a regex runs only on the few
+cells that hold a run of white space.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex class of Unicode white space plus the separators 0x1C-0x1F.
+# Every Unicode white-space character (the set Python's str.isspace accepts).
+WHITESPACE = "".join(chr(i) for i in range(sys.maxunicode + 1) if chr(i).isspace())
+_NON_SPACE_WHITESPACE = WHITESPACE.replace(" ", "")
+# Characters below 32 other than tab, line feed and carriage return.
+CONTROL_CHARS = "".join(chr(i) for i in range(32) if chr(i) not in "\t\n\r")
+
+# Java regex class of the same white space, for patterns that need one.
 WS = r"[\s\x1c-\x1f]"
-_WS_RUN = r"(?U)" + WS + "+"
-_OUTER_WS = r"(?U)^" + WS + "+|" + WS + "+$"
-_ONLY_WS = r"(?U)^" + WS + "+$"
-# A character below 32 other than tab, line feed and carriage return.
 CONTROL_CHAR = r"[\x00-\x08\x0b\x0c\x0e-\x1f]"
 
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(c, _OUTER_WS, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def normalize_text(c: Column) -> Column:
     """Strip, collapse inner white-space runs to one space, and turn empty into null."""
-    return F.nullif(F.trim(F.regexp_replace(c, _WS_RUN, " ")), F.lit(""))
+    spaced = F.translate(c, _NON_SPACE_WHITESPACE, " " * len(_NON_SPACE_WHITESPACE))
+    collapsed = F.when(F.instr(spaced, "  ") > 0, F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
+    return F.nullif(F.btrim(collapsed, F.lit(" ")), F.lit(""))
 
 
 def is_blank(c: Column) -> Column:
     """Non-empty and made only of white space."""
-    return c.rlike(_ONLY_WS)
+    return (F.length(c) > 0) & (F.length(strip_ws(c)) == 0)
 
 
 def has_control_char(c: Column) -> Column:
-    return c.rlike(CONTROL_CHAR)
+    """Holds a character below 32 other than tab, line feed and carriage return."""
+    return F.length(F.translate(c, CONTROL_CHARS, "")) < F.length(c)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import exact_sum, parse_date, round_half_even, strip_ws, to_number
 from tillroll.operators.ordering import exact_quantiles, quantiles_wide, rank_buckets
 from tillroll.operators.profiling import PERCENTILE_NAMES, PERCENTILES
+from tillroll.session import materialize
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 SEGMENTS = [(13, "Champions"), (10, "Loyal Customers"), (7, "Potential Loyalists"), (5, "At Risk")]
@@ -170,14 +171,18 @@ def rfm_quintiles(
 
     With ``approx_accuracy`` the value edges come from quantile sketches
     (rank error about 1/accuracy) instead of an exact distributed sort.
+    The per-customer measures are checkpointed once because the edges, the
+    frequency ranks and the final scores all read them.
     """
+    measures = materialize(measures)
     edges = _edges(measures, ["recency", "monetary"], approx_accuracy)
-
-    def edge(measure: str, name: str) -> Column:
-        return edges.filter(F.col("measure") == measure).select(name).scalar()
-
-    r_edges = [edge("recency", f"e{i}") for i in range(1, 5)]
-    m_edges = [edge("monetary", f"e{i}") for i in range(1, 5)]
+    # Two rows (one per measure) folded into one row of eight edges.
+    wide = edges.agg(*[
+        F.max(F.when(F.col("measure") == m, F.col(f"e{i}"))).alias(f"{m}_e{i}")
+        for m in ("recency", "monetary") for i in range(1, 5)
+    ])
+    r_edges = [wide.select(f"recency_e{i}").scalar() for i in range(1, 5)]
+    m_edges = [wide.select(f"monetary_e{i}").scalar() for i in range(1, 5)]
 
     freq = measures.select(
         F.lit("frequency").alias("measure"), F.col("frequency").cast("double").alias("value"), F.col(customer)

@@ -171,7 +171,7 @@ def rank_buckets(
     sort.
     """
     ranked = with_positions(long_df, [group, value, tiebreak], pos_col="_gpos").drop(_PART)
-    sizes = long_df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.withColumn(
         "_start",
         F.coalesce(F.sum("_n").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
@@ -191,7 +191,7 @@ def exact_quantiles(
     (group, ``p``, ``q``) with one row per group with values and per p.
     """
     ranked = with_positions(counts, [group, value], pos_col="_vpos", weight=count, cum_col="_cum")
-    totals = counts.groupBy(group).agg(F.sum(count).alias("_m"))
+    totals = ranked.groupBy(group).agg(F.sum(count).alias("_m"))
     totals = totals.withColumn(
         "_offset",
         F.coalesce(F.sum("_m").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),

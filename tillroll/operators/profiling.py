@@ -502,23 +502,24 @@ def detect_types(raw: DataFrame, numeric: float = 0.5, date: float = 0.08) -> Da
 def _failure_flags(raw: DataFrame, numeric: float = 0.5, date: float = 0.08) -> DataFrame:
     """row_id, the profiled cells and ``_fail_<col>`` per column under its detected type.
 
-    The kinds come from one aggregation read as scalar subqueries, which
-    Spark merges into a single pre-computed row.
+    The detected kinds are one row of 30 labels, fetched first so that each
+    column carries only the test its kind needs.
     """
-    wide = _type_figures(raw, numeric, date)
+    kinds = _type_figures(raw, numeric, date).select(*[f"t{i}" for i in range(len(SOURCE_COLUMNS))]).first()
     view = profiled_view(raw)
     cols = []
     for i, c in enumerate(SOURCE_COLUMNS):
-        kind = wide.select(F.col(f"t{i}")).scalar()
+        kind = kinds[i]
         v = F.col(c)
-        parses = parse_time(v).isNotNull() if c == "Time" else parse_date(v).isNotNull()
-        fail = v.isNotNull() & (
-            F.when(kind == "numeric-like", ~_is_number(v))
-            .when(kind == "date-like", ~parses)
-            .when(kind.isin("text", "text-with-control-chars"), has_control_char(v))
-            .otherwise(F.lit(False))
-        )
-        cols.append(fail.alias("_fail_" + c))
+        if kind == "numeric-like":
+            fail = ~_is_number(v)
+        elif kind == "date-like":
+            fail = (parse_time(v) if c == "Time" else parse_date(v)).isNull()
+        elif kind in ("text", "text-with-control-chars"):
+            fail = has_control_char(v)
+        else:
+            fail = F.lit(False)
+        cols.append((v.isNotNull() & fail).alias("_fail_" + c))
     return view.select(ROW_ID, *SOURCE_COLUMNS, *cols)
 
 
@@ -583,10 +584,18 @@ def suggest_types(raw: DataFrame, sample: int = 20) -> DataFrame:
 # Approximate figures for very large tables
 # ----------------------------------------------------------------------------
 
-def approx_distinct_counts(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of every column (numbers for measures), one pass."""
+def approx_distinct_counts(raw: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct counts of every column (numbers for measures), one pass.
+
+    Mergeable DataSketches HLL sketches with 2^lg_k buckets (relative standard
+    error about 1.04 / 2^(lg_k/2), 0.8% at the default).  Numbers are hashed
+    by their canonical text, so '3' and '3.0' are one value.
+    """
     view = numeric_view(raw)
-    wide = view.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in SOURCE_COLUMNS])
+    wide = view.agg(*[
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_k)), F.lit(0)).alias(c)
+        for c in SOURCE_COLUMNS
+    ])
     long = wide.unpivot([], SOURCE_COLUMNS, "column", "approx_unique")
     return long.select("column", F.col("approx_unique").cast("bigint"))
 

@@ -21,13 +21,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread ``df`` on ``key`` when it arrives in fewer partitions than the cluster has cores.
+
+    Cleaning is CPU-bound text work; a small file read as a handful of splits
+    would otherwise leave most cores idle.  Large inputs already arrive in
+    many splits and pass through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def read_landed(spark: SparkSession, data_dir: str, with_landed_at: bool = False) -> DataFrame:
     """Landed transactions with their declared text schema: row_id, the 30 source columns as text."""
     df = read_table(spark, data_dir, "txn_raw")
     cols = [F.col(ROW_ID).cast("bigint").alias(ROW_ID)] + [F.col(c).cast("string").alias(c) for c in SOURCE_COLUMNS]
     if with_landed_at:
         cols.append(F.col("landed_at"))
-    return df.select(*cols)
+    return spread(df.select(*cols), ROW_ID)
 
 
 def read_loyalty_feed(spark: SparkSession, data_dir: str) -> DataFrame:
