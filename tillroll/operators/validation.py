@@ -225,16 +225,22 @@ def audit_issues(raw: DataFrame) -> DataFrame:
     negatives = [F.when(to_number(r(c)) < 0, F.lit(f"Negative {c}")) for c in NUMERIC_COLUMNS]
     zeros = [F.when(clean_numeric(read_null(r(c))) == 0, F.lit(f"Zero {c}")) for c in NONZERO_COLUMNS]
     blanks = [F.when(~is_read_null(r(c)) & is_blank(r(c)), F.lit(f"Empty {c}")) for c in CATEGORICAL_COLUMNS]
-    issues = F.array_compact(F.array(
-        F.when(missing, F.lit("Missing values")),
-        F.when(F.col("_copies") > 1, F.lit("Duplicate")),
-        *negatives, *zeros, *blanks,
-    ))
-    return df.select(
-        ROW_ID, "Date_parsed", "Time_parsed", issues.alias("_issues"),
-        F.size(F.array_compact(F.array(*negatives))).alias("_negatives"),
-        F.size(F.array_compact(F.array(*zeros))).alias("_zeros"),
-        F.size(F.array_compact(F.array(*blanks))).alias("_blanks"),
+    # Each kind's messages are built once; the issue list and the counts reuse them.
+    kinds = df.select(
+        ROW_ID, "Date_parsed", "Time_parsed",
+        F.array_compact(F.array(
+            F.when(missing, F.lit("Missing values")), F.when(F.col("_copies") > 1, F.lit("Duplicate"))
+        )).alias("_rows"),
+        F.array_compact(F.array(*negatives)).alias("_neg"),
+        F.array_compact(F.array(*zeros)).alias("_zero"),
+        F.array_compact(F.array(*blanks)).alias("_blank"),
+    )
+    return kinds.select(
+        ROW_ID, "Date_parsed", "Time_parsed",
+        F.concat("_rows", "_neg", "_zero", "_blank").alias("_issues"),
+        F.size("_neg").alias("_negatives"),
+        F.size("_zero").alias("_zeros"),
+        F.size("_blank").alias("_blanks"),
     )
 
 
