@@ -324,3 +324,18 @@ def test_export_parsing(spark):
 @pytest.mark.parametrize("name", ["txn_raw", "loyalty_input", "export_lines"])
 def test_project_tables_readable(spark, small_dir, name):
     assert spark.read.parquet(f"{small_dir}/{name}.parquet").count() > 0
+
+
+def test_landing_delay_classes(spark):
+    rows = [
+        (1, "01-02-24", dt.datetime(2024, 1, 2, 9)), (2, "01-02-24", dt.datetime(2024, 1, 5)),
+        (3, "01-02-24", dt.datetime(2024, 3, 1)), (4, "abc123", dt.datetime(2024, 1, 2)),
+        (5, "01-10-24", dt.datetime(2024, 1, 2)), (6, "01-02-24", dt.datetime(2024, 6, 1)),
+    ]
+    raw = landed(spark, [{"row_id": i, "Date": d} for i, d, _ in rows])
+    stamps = spark.createDataFrame([(i, t) for i, _, t in rows], "row_id bigint, landed_at timestamp_ntz")
+    got = {r.delay_class: (r.rows, r.max_delay_days) for r in profiling.landing_delay_report(raw.join(stamps, "row_id")).collect()}
+    assert got == {
+        "0-1 days": (1, 0), "2-4 days": (1, 3), "31-75 days": (1, 59), "over 75 days": (1, 151),
+        "no sale date": (1, None), "landed before sale": (1, -8),
+    }

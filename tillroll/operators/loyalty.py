@@ -121,10 +121,12 @@ def rfm_measures(
     prepared: DataFrame, customer: str = "customer_id", day: str = "transaction_day", amount: str = "amount"
 ) -> DataFrame:
     """Recency (days to the latest day of all rows), frequency (rows) and monetary (exact sum)."""
-    reference = prepared.select(F.max(day)).scalar()
-    per = prepared.filter(F.col(customer).isNotNull()).groupBy(customer).agg(
+    per_all = prepared.groupBy(customer).agg(
         F.max(day).alias("_last"), F.count(F.lit(1)).alias("frequency"), exact_sum(F.col(amount)).alias("monetary")
     )
+    # The null customer's group takes part in the reference date only.
+    reference = per_all.select(F.max("_last")).scalar()
+    per = per_all.filter(F.col(customer).isNotNull())
     return per.select(
         customer,
         F.datediff(reference, F.col("_last")).cast("bigint").alias("recency"),
@@ -304,14 +306,15 @@ def customer_aggregates(
         ]
     if date:
         aggs += [F.min("_day").alias("first_purchase"), F.max("_day").alias("last_purchase")]
-    per = base.filter(F.col(customer).isNotNull()).groupBy(customer).agg(*aggs)
+    per_all = base.groupBy(customer).agg(*aggs)
+    per = per_all.filter(F.col(customer).isNotNull())
     out = per.withColumn("num_transactions", F.col("num_transactions").cast("bigint"))
     out = out.withColumn(
         "avg_spent", F.try_divide(F.col("total_spent"), F.when(F.col("num_transactions") > 0, F.col("num_transactions")))
     )
     select = [customer, "num_transactions", "total_spent", "avg_spent"]
     if date:
-        latest = base.select(F.max("_day")).scalar()
+        latest = per_all.select(F.max("last_purchase")).scalar()
         out = out.withColumn("recency_days", F.datediff(latest, F.col("last_purchase")).cast("bigint"))
         select += ["first_purchase", "last_purchase", "recency_days"]
     return out.select(*select)

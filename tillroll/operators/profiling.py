@@ -21,6 +21,7 @@ from tillroll.functions.dates import DATE_CUE
 from tillroll.functions.numbers import PLAIN_NUMBER
 from tillroll.operators.cleaning import numeric_view, profiled_view
 from tillroll.operators.ordering import quantiles_wide
+from tillroll.session import materialize
 from tillroll.schema import (
     CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, ROW_ID, SOURCE_COLUMNS, TEMPORAL_COLUMNS,
 )
@@ -454,6 +455,33 @@ def future_dates(raw: DataFrame, as_of: str = "2025-01-01 00:00:00", column: str
     )
 
 
+# Delay classes in days between the sale date and the landing time.
+DELAY_CLASSES = [(0, 1, "0-1 days"), (2, 4, "2-4 days"), (5, 30, "5-30 days"), (31, 75, "31-75 days")]
+
+
+def landing_delay_report(raw_with_landing: DataFrame) -> DataFrame:
+    """How late transactions land: rows per delay class between sale date and landing time.
+
+    The delay is whole days from the parsed sale date to the landing day.
+    Classes: the fixed ranges above, 'over 75 days', 'landed before sale'
+    (a negative delay) and 'no sale date' (unparsable or missing).  Each row
+    has the count, the share of all rows and the largest delay in the class;
+    a streaming deployment sizes its lateness allowance from this table.
+    """
+    delay = F.datediff(F.to_date("landed_at"), parse_date(F.col("Date")))
+    label = F.when(delay.isNull(), F.lit("no sale date")).when(delay < 0, F.lit("landed before sale"))
+    for lo, hi, name in DELAY_CLASSES:
+        label = label.when((delay >= lo) & (delay <= hi), F.lit(name))
+    label = label.otherwise(F.lit("over 75 days"))
+    order = [name for _, _, name in DELAY_CLASSES] + ["over 75 days", "landed before sale", "no sale date"]
+    per = raw_with_landing.select(label.alias("delay_class"), delay.alias("_d")).groupBy("delay_class").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.max("_d").cast("bigint").alias("max_delay_days")
+    )
+    n = _row_count(raw_with_landing)
+    out = per.select("delay_class", "rows", _pct(F.col("rows"), n).alias("pct"), "max_delay_days")
+    return out.orderBy(F.array_position(F.array(*[F.lit(c) for c in order]), F.col("delay_class")))
+
+
 # ----------------------------------------------------------------------------
 # Type detection and unparsable cells
 # ----------------------------------------------------------------------------
@@ -499,17 +527,18 @@ def detect_types(raw: DataFrame, numeric: float = 0.5, date: float = 0.08) -> Da
     return wide.select(F.explode(F.array(*items)).alias("t")).select("t.*")
 
 
-def _failure_flags(raw: DataFrame, numeric: float = 0.5, date: float = 0.08) -> DataFrame:
+def _failure_flags(raw: DataFrame, numeric: float = 0.5, date: float = 0.08) -> tuple[DataFrame, list]:
     """row_id, the profiled cells and ``_fail_<col>`` per column under its detected type.
 
-    The detected kinds are one row of 30 labels, fetched first so that each
-    column carries only the test its kind needs.
+    The detected kinds are one row of 30 labels and counts, fetched first so
+    that each column carries only the test its kind needs.  Also returns
+    (column, kind, non-null count) for every column.
     """
-    kinds = _type_figures(raw, numeric, date).select(*[f"t{i}" for i in range(len(SOURCE_COLUMNS))]).first()
+    figures = _type_figures(raw, numeric, date).first()
+    kinds = [(c, figures[f"t{i}"], figures[f"n{i}"]) for i, c in enumerate(SOURCE_COLUMNS)]
     view = profiled_view(raw)
     cols = []
-    for i, c in enumerate(SOURCE_COLUMNS):
-        kind = kinds[i]
+    for c, kind, _ in kinds:
         v = F.col(c)
         if kind == "numeric-like":
             fail = ~_is_number(v)
@@ -520,15 +549,17 @@ def _failure_flags(raw: DataFrame, numeric: float = 0.5, date: float = 0.08) ->
         else:
             fail = F.lit(False)
         cols.append((v.isNotNull() & fail).alias("_fail_" + c))
-    return view.select(ROW_ID, *SOURCE_COLUMNS, *cols)
+    return view.select(ROW_ID, *SOURCE_COLUMNS, *cols), kinds
 
 
 def unparsable_report(raw: DataFrame, samples: int = 10) -> DataFrame:
-    """Per column: failing cells under the detected type, their share and the first distinct failures."""
-    flags = _failure_flags(raw)
-    types = detect_types(raw)
-    counts = flags.agg(*[F.count_if(F.col("_fail_" + c)).alias(c) for c in SOURCE_COLUMNS])
-    counts_long = counts.unpivot([], SOURCE_COLUMNS, "column", "unparsable_count")
+    """Per column: failing cells under the detected type, their share and the first distinct failures.
+
+    The failing cells are gathered in one pass and checkpointed (they are
+    few); counts and samples are read from them.
+    """
+    spark = raw.sparkSession
+    flags, kinds = _failure_flags(raw)
     failing = flags.select(
         ROW_ID,
         F.explode(F.array_compact(F.array(*[
@@ -536,6 +567,8 @@ def unparsable_report(raw: DataFrame, samples: int = 10) -> DataFrame:
             for c in SOURCE_COLUMNS
         ]))).alias("f"),
     ).select(ROW_ID, "f.*")
+    failing = materialize(failing)
+    counts = failing.groupBy("column").agg(F.count(F.lit(1)).alias("unparsable_count"))
     firsts = failing.groupBy("column", "value").agg(F.min(ROW_ID).alias("_first"))
     w = Window.partitionBy("column").orderBy("_first")
     top = firsts.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= samples)
@@ -544,15 +577,16 @@ def unparsable_report(raw: DataFrame, samples: int = 10) -> DataFrame:
             F.transform(F.array_sort(F.collect_list(F.struct("_first", "value"))), lambda s: s["value"]), " | "
         ).alias("sample_unparsable_values")
     )
+    types = spark.createDataFrame(kinds, "column string, detected_type string, non_null_count bigint")
     n = _row_count(raw)
     out = (
-        types.join(counts_long, "column")
+        types.join(counts, "column", "left")
         .join(sample, "column", "left")
         .select(
             "column",
             F.col("non_null_count").cast("bigint"),
-            F.col("unparsable_count").cast("bigint"),
-            F.round(_pct(F.col("unparsable_count"), n), 4).alias("unparsable_pct"),
+            F.coalesce(F.col("unparsable_count"), F.lit(0)).cast("bigint").alias("unparsable_count"),
+            F.round(_pct(F.coalesce(F.col("unparsable_count"), F.lit(0)), n), 4).alias("unparsable_pct"),
             "detected_type",
             F.coalesce(F.col("sample_unparsable_values"), F.lit("")).alias("sample_unparsable_values"),
         )
@@ -562,7 +596,7 @@ def unparsable_report(raw: DataFrame, samples: int = 10) -> DataFrame:
 
 def unparsable_rows(raw: DataFrame) -> DataFrame:
     """Rows with at least one failing cell, and the failing columns in schema order."""
-    flags = _failure_flags(raw)
+    flags, _ = _failure_flags(raw)
     failed = F.array_compact(F.array(*[F.when(F.col("_fail_" + c), F.lit(c)) for c in SOURCE_COLUMNS]))
     return flags.select(ROW_ID, failed.alias("failed_columns")).filter(F.size("failed_columns") > 0)
 

@@ -130,18 +130,23 @@ def sales_transactions(good: DataFrame, ingested_at: str | None = None) -> DataF
 
 
 def customer_analytics(sales: DataFrame) -> DataFrame:
-    """Recency, frequency, spend, product diversity, rating and lifetime value per customer."""
-    snapshot = sales.select(F.max("date")).scalar()
-    per = sales.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    """Recency, frequency, spend, product diversity, rating and lifetime value per customer.
+
+    One aggregation per customer (the null customer included) feeds both the
+    table-wide snapshot date and the per-customer rows, so the sales lineage
+    is computed once.
+    """
+    per_all = sales.groupBy("customer_id").agg(
         F.max("date").alias("_last"),
         F.count_distinct("transaction_id").alias("frequency"),
         exact_sum(F.col("total_amount")).alias("monetary"),
         F.count_distinct("product_type").alias("product_diversity"),
         F.avg("ratings").alias("_rating"),
     )
-    per = per.withColumn("_recency", F.datediff(snapshot, F.col("_last")))
-    largest = per.select(F.max("_recency")).scalar()
-    recency = F.coalesce(F.col("_recency"), largest).cast("bigint")
+    snapshot = per_all.select(F.max("_last")).scalar()
+    per = per_all.filter(F.col("customer_id").isNotNull())
+    largest = F.datediff(snapshot, per.select(F.min("_last")).scalar())
+    recency = F.coalesce(F.datediff(snapshot, F.col("_last")), largest).cast("bigint")
     return per.select(
         "customer_id",
         recency.alias("recency"),

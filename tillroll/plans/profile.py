@@ -118,6 +118,11 @@ def future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.future_dates(_raw(spark, data_dir), as_of="2025-01-01 00:00:00")
 
 
+def landing_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per class of delay between sale date and landing time."""
+    return profiling.landing_delay_report(read_landed(spark, data_dir, with_landed_at=True))
+
+
 def detect_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detected kind of every column."""
     return profiling.detect_types(_raw(spark, data_dir))

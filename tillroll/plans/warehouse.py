@@ -161,12 +161,13 @@ def load_flat_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_value(orders: DataFrame, customer: str, order_key: str, day: str, total: str) -> DataFrame:
     """Recency, frequency (distinct orders), exact spend and lifetime value per customer."""
-    snapshot = orders.select(F.max(day)).scalar()
-    per = orders.filter(F.col(customer).isNotNull()).groupBy(customer).agg(
+    per_all = orders.groupBy(customer).agg(
         F.max(day).alias("_last"),
         F.count_distinct(order_key).alias("frequency"),
         exact_sum(F.col(total)).alias("monetary"),
     )
+    snapshot = per_all.select(F.max("_last")).scalar()
+    per = per_all.filter(F.col(customer).isNotNull())
     recency = F.datediff(snapshot, F.col("_last")).cast("bigint")
     return per.select(
         customer,
