@@ -339,3 +339,37 @@ def test_landing_delay_classes(spark):
         "0-1 days": (1, 0), "2-4 days": (1, 3), "31-75 days": (1, 59), "over 75 days": (1, 151),
         "no sale date": (1, None), "landed before sale": (1, -8),
     }
+
+
+def test_csv_reader_row_ids_types_and_encoding(spark, tmp_path):
+    # Made-up export file in Latin-1 with a quoted comma, doubled quotes and null tokens.
+    text = 'Transaction_ID,Name,Amount,Time\n1001.0," Zoë ""Z"", Jr",12.5,8:42:04\n1002,NA,,9:00:00\n1003,Bo,-3,\n'
+    path = tmp_path / "export.csv"
+    path.write_bytes(text.encode("latin-1"))
+    from tillroll.sources import csv as csv_source
+
+    assert csv_source.detect_path_encoding(spark, str(path)) == "ISO-8859-1"
+    rows = csv_source.read_any_encoding(spark, str(path)).orderBy("row_id").collect()
+    assert [r.row_id for r in rows] == [1, 2, 3]
+    assert rows[0].Name == ' Zoë "Z", Jr' and rows[1].Name is None
+    assert [r.Amount for r in rows] == [12.5, None, -3.0]          # all present values numeric: typed double
+    assert rows[0].Transaction_ID == 1001.0 and rows[2].Time is None
+
+
+def test_cleaning_job_from_csv(spark, tmp_path):
+    # Made-up export: one good row, its spacing-only copy, and a row with a negative amount.
+    header = ",".join(SOURCE_COLUMNS)
+    good = ",".join(BASE[c] for c in SOURCE_COLUMNS)
+    copy = good.replace("Ada Lane", "Ada  Lane")
+    bad = ",".join("-100" if c == "Amount" else BASE[c] for c in SOURCE_COLUMNS)
+    src = tmp_path / "in.csv"
+    src.write_text("\n".join([header, good, copy, bad]) + "\n", encoding="utf-8")
+    from tillroll.plans import quality
+
+    paths = quality.run_cleaning_csv(spark, str(src), str(tmp_path / "out"))
+    clean = spark.read.parquet(paths["clean"]).collect()
+    quarantine = {r.row_id: r.Validation_Errors for r in spark.read.parquet(paths["quarantine"]).collect()}
+    assert [r.row_id for r in clean] == [1] and clean[0].Name == "Ada Lane"
+    assert quarantine == {2: "Duplicate; ", 3: "Invalid Amount; Missing values; "}
+    metrics = {(r.rule, r.column): r.rows for r in spark.read.parquet(paths["metrics"]).collect()}
+    assert metrics[("good", None)] == 1 and metrics[("bad", None)] == 2 and metrics[("duplicate", None)] == 1

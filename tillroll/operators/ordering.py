@@ -237,6 +237,27 @@ def quantiles_wide(
     return q.groupBy(group).agg(*aggs)
 
 
+def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
+    """Number rows 1..n in file order, unless ``df`` already has ``name``.
+
+    File order is (file path, split start, position inside the split); the
+    position comes from ``monotonically_increasing_id`` captured at the
+    scan, which increases inside each split.  Dense numbers then come from
+    the distributed global ordering.
+    """
+    if name in df.columns:
+        return df
+    cols = df.columns
+    scanned = df.select(
+        *cols,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
+    numbered = with_positions(scanned, ["_file", "_block", "_seq"], pos_col=name).drop(_PART)
+    return numbered.select(F.col(name).cast("bigint"), *cols)
+
+
 def edge_rows(df: DataFrame, order: str, k: int = 5) -> DataFrame:
     """The first and last ``k`` rows by ``order`` with column ``end`` ('head' or 'tail')."""
     head = df.orderBy(F.col(order).asc()).limit(k).withColumn("end", F.lit("head"))

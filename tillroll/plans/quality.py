@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, validation
+from tillroll.operators import cleaning, ordering, validation
 from tillroll.schema import ROW_ID, SOURCE_COLUMNS
 from tillroll.session import materialize, output_root
+from tillroll.sources import csv as csv_source
 from tillroll.sources import exports, sinks
 from tillroll.sources.tables import read_export_lines, read_landed
 
@@ -157,6 +158,15 @@ def run_cleaning(raw: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
+def run_cleaning_csv(spark: SparkSession, src: str, out_dir: str) -> dict[str, str]:
+    """The cleaning job straight from headered CSV exports: encoding decided per path, rows numbered
+    in file order, every column read as text, then cleaned, validated and stored under ``out_dir``."""
+    encoding = csv_source.detect_path_encoding(spark, src)
+    text = ordering.with_row_id(csv_source.read_csv_text(spark, src, encoding), ROW_ID)
+    raw = text.select(ROW_ID, *[F.col(c).cast("string").alias(c) for c in SOURCE_COLUMNS])
+    return run_cleaning(raw, out_dir)
+
+
 def clean_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job and return every stored row: clean rows and quarantined rows with reasons."""
     out_dir = os.path.join(output_root(spark), "cleaning")
