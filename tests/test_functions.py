@@ -112,3 +112,9 @@ def test_round_half_even(spark):
     assert out == [123.46, 1.01, 0.12, -2.68]
     pts = [r[0] for r in spark.createDataFrame([(123.456,)], "x double").select(round_half_even(F.col("x") * F.lit(0.1), 2)).collect()]
     assert pts == [12.35]
+
+
+def test_parse_date_extra_formats(spark):
+    vals = ["2024.05.08", "05-08-24"]
+    out = apply(spark, lambda c: parse_date(c, extra_formats=("yyyy.MM.dd",)), vals)
+    assert out == [D(2024, 5, 8), D(2024, 5, 8)]

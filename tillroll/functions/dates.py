@@ -73,8 +73,9 @@ def _year(text: Column, pivot: int) -> Column:
     return F.when(F.length(text) == 2, _century(y, pivot)).otherwise(y)
 
 
-def parse_date(c: Column, pivot: int = 50) -> Column:
-    """Free-form sale date to a date: first matching layout of ``DATE_LAYOUTS``, then ISO date-time.
+def parse_date(c: Column, pivot: int = 50, extra_formats: tuple[str, ...] = ()) -> Column:
+    """Free-form sale date to a date: first matching layout of ``DATE_LAYOUTS``, then ISO date-time,
+    then any ``extra_formats`` (Spark datetime patterns) in order.
 
     The shape regexes decide which layouts can apply; the numbers are then
     read from one split of the value, so the expression stays small.
@@ -110,6 +111,7 @@ def parse_date(c: Column, pivot: int = 50) -> Column:
         .when(v.rlike(_NAME_FIRST), name_first)
         .when(v.rlike(_DAY_FIRST), day_first)
         .when(v.rlike(_ISO_DATETIME), iso)
+        .otherwise(F.coalesce(*[F.try_to_date(v, fmt) for fmt in extra_formats]) if extra_formats else None)
     )
 
 

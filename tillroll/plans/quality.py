@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import profile_null
 from tillroll.operators import cleaning, ordering, validation
 from tillroll.schema import ROW_ID, SOURCE_COLUMNS
 from tillroll.session import materialize, output_root
@@ -106,12 +107,10 @@ def flag_blank_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with no missing cell after null-token replacement, unchanged."""
     raw = _raw(spark, data_dir)
-    view = cleaning.profiled_view(raw)
     complete = F.lit(True)
     for c in SOURCE_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    keep = view.filter(complete).select(ROW_ID)
-    return raw.join(keep, ROW_ID, "left_semi")
+        complete = complete & profile_null(F.col(c)).isNotNull()
+    return raw.filter(complete)
 
 
 def keep_first_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
