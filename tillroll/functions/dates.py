@@ -103,7 +103,9 @@ def parse_date(c: Column, pivot: int = 50, extra_formats: tuple[str, ...] = ())
         (sub(12, 2) <= 23) & (sub(15, 2) <= 59) & (sub(18, 2) <= 59),
         _date(sub(1, 4), sub(6, 2), sub(9, 2)),
     )
-    return (
+    # Every layout holds a digit: cells without one are settled without a regex.
+    has_digit = F.length(F.translate(v, "0123456789", "")) < F.length(v)
+    return F.when(has_digit, (
         F.when(v.rlike(_NUM_SEP), num_sep)
         .when(v.rlike(_YEAR_FIRST), year_first)
         .when(v.rlike(_DOTTED), dotted)
@@ -112,7 +114,7 @@ def parse_date(c: Column, pivot: int = 50, extra_formats: tuple[str, ...] = ())
         .when(v.rlike(_DAY_FIRST), day_first)
         .when(v.rlike(_ISO_DATETIME), iso)
         .otherwise(F.coalesce(*[F.try_to_date(v, fmt) for fmt in extra_formats]) if extra_formats else None)
-    )
+    )).otherwise(F.coalesce(*[F.try_to_date(v, fmt) for fmt in extra_formats]) if extra_formats else None)
 
 
 def parse_mixed_date(c: Column, pivot: int = 68) -> Column:

@@ -14,6 +14,11 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _ID_SHAPE = r"^([0-9]+)(\.0+)?$"
 
 
+def is_plain_number(c: Column) -> Column:
+    """True when the trimmed cell is a plain decimal number."""
+    return strip_ws(c).rlike(PLAIN_NUMBER)
+
+
 def to_number(c: Column) -> Column:
     """The value of a plain decimal number (negatives kept), else null."""
     v = strip_ws(c)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import has_control_char, parse_date, parse_time, profile_null, strip_ws, to_number
 from tillroll.functions.dates import DATE_CUE
-from tillroll.functions.numbers import PLAIN_NUMBER
+from tillroll.functions.numbers import is_plain_number
 from tillroll.operators.cleaning import numeric_view, profiled_view
 from tillroll.operators.ordering import quantiles_wide
 from tillroll.session import materialize
@@ -487,7 +487,7 @@ def landing_delay_report(raw_with_landing: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------
 
 def _is_number(c: Column) -> Column:
-    return strip_ws(c).rlike(PLAIN_NUMBER)
+    return is_plain_number(c)
 
 
 def _type_figures(raw: DataFrame, numeric: float, date: float) -> DataFrame:
@@ -527,29 +527,28 @@ def detect_types(raw: DataFrame, numeric: float = 0.5, date: float = 0.08) -> Da
     return wide.select(F.explode(F.array(*items)).alias("t")).select("t.*")
 
 
-def _failure_flags(raw: DataFrame, numeric: float = 0.5, date: float = 0.08) -> tuple[DataFrame, list]:
-    """row_id, the profiled cells and ``_fail_<col>`` per column under its detected type.
+def _failing_cells(raw: DataFrame, numeric: float = 0.5, date: float = 0.08) -> tuple[DataFrame, list]:
+    """(row_id, column, value) for every non-null cell failing its column's detected kind.
 
-    The detected kinds are one row of 30 labels and counts, fetched first so
-    that each column carries only the test its kind needs.  Also returns
-    (column, kind, non-null count) for every column.
+    The detected kinds are one row of 30 labels and counts, fetched first.
+    Cells are unpivoted and tested with one expression whose test depends on
+    the column's kind, so a single date parser serves every date-like column.
+    Also returns (column, kind, non-null count) for every column.
     """
     figures = _type_figures(raw, numeric, date).first()
     kinds = [(c, figures[f"t{i}"], figures[f"n{i}"]) for i, c in enumerate(SOURCE_COLUMNS)]
-    view = profiled_view(raw)
-    cols = []
-    for c, kind, _ in kinds:
-        v = F.col(c)
-        if kind == "numeric-like":
-            fail = ~_is_number(v)
-        elif kind == "date-like":
-            fail = (parse_time(v) if c == "Time" else parse_date(v)).isNull()
-        elif kind in ("text", "text-with-control-chars"):
-            fail = has_control_char(v)
-        else:
-            fail = F.lit(False)
-        cols.append((v.isNotNull() & fail).alias("_fail_" + c))
-    return view.select(ROW_ID, *SOURCE_COLUMNS, *cols), kinds
+    kind_of = F.create_map(*[x for c, k, _ in kinds for x in (F.lit(c), F.lit(k))])
+    long = _long(profiled_view(raw), SOURCE_COLUMNS, key=ROW_ID).filter(F.col("value").isNotNull())
+    kind = kind_of[F.col("column")]
+    v = F.col("value")
+    fail = (
+        F.when(kind == "numeric-like", ~_is_number(v))
+        .when((kind == "date-like") & (F.col("column") == "Time"), parse_time(v).isNull())
+        .when(kind == "date-like", parse_date(v).isNull())
+        .when(kind.isin("text", "text-with-control-chars"), has_control_char(v))
+        .otherwise(F.lit(False))
+    )
+    return long.filter(fail), kinds
 
 
 def unparsable_report(raw: DataFrame, samples: int = 10) -> DataFrame:
@@ -559,14 +558,7 @@ def unparsable_report(raw: DataFrame, samples: int = 10) -> DataFrame:
     few); counts and samples are read from them.
     """
     spark = raw.sparkSession
-    flags, kinds = _failure_flags(raw)
-    failing = flags.select(
-        ROW_ID,
-        F.explode(F.array_compact(F.array(*[
-            F.when(F.col("_fail_" + c), F.struct(F.lit(c).alias("column"), F.col(c).alias("value")))
-            for c in SOURCE_COLUMNS
-        ]))).alias("f"),
-    ).select(ROW_ID, "f.*")
+    failing, kinds = _failing_cells(raw)
     failing = materialize(failing)
     counts = failing.groupBy("column").agg(F.count(F.lit(1)).alias("unparsable_count"))
     firsts = failing.groupBy("column", "value").agg(F.min(ROW_ID).alias("_first"))
@@ -595,10 +587,14 @@ def unparsable_report(raw: DataFrame, samples: int = 10) -> DataFrame:
 
 
 def unparsable_rows(raw: DataFrame) -> DataFrame:
-    """Rows with at least one failing cell, and the failing columns in schema order."""
-    flags, _ = _failure_flags(raw)
-    failed = F.array_compact(F.array(*[F.when(F.col("_fail_" + c), F.lit(c)) for c in SOURCE_COLUMNS]))
-    return flags.select(ROW_ID, failed.alias("failed_columns")).filter(F.size("failed_columns") > 0)
+    """Rows with at least one failing cell, and the failing columns in schema order.
+
+    Each row gathers at most 30 column names, so the per-row list is bounded.
+    """
+    failing, _ = _failing_cells(raw)
+    order = F.array_position(F.array(*[F.lit(c) for c in SOURCE_COLUMNS]), F.col("column"))
+    per_row = failing.groupBy(ROW_ID).agg(F.array_sort(F.collect_list(F.struct(order.alias("i"), F.col("column")))).alias("_c"))
+    return per_row.select(ROW_ID, F.transform("_c", lambda s: s["column"]).alias("failed_columns"))
 
 
 def suggest_types(raw: DataFrame, sample: int = 20) -> DataFrame:

@@ -15,6 +15,7 @@ from tillroll.functions import (
     clean_numeric, is_blank, is_read_null, parse_date, parse_time, read_null, to_number,
 )
 from tillroll.operators.cleaning import PRESENT_PREFIX, clean_transactions, cleaned_column, read_nulls
+from tillroll.session import materialize
 from tillroll.schema import (
     CATEGORICAL_COLUMNS, NONZERO_COLUMNS, NUMERIC_COLUMNS, ROW_ID, SOURCE_COLUMNS, VALIDATED_COLUMNS,
 )
@@ -59,7 +60,9 @@ def validate(raw: DataFrame) -> DataFrame:
     Returns row_id, the 30 cleaned columns, ``_errors`` (array) and
     Validation_Errors (text or null).
     """
-    cleaned = clean_transactions(raw, keep_presence=True)
+    # Cleaning is the costly, regex-bound part; it is stored once so that the
+    # duplicate aggregation and the join back read the same cleaned rows.
+    cleaned = materialize(clean_transactions(raw, keep_presence=True))
     grouped = with_copy_groups(cleaned, SOURCE_COLUMNS)
     msgs = [
         F.when(F.col(PRESENT_PREFIX + c) & F.col(c).isNull(), F.lit(f"Invalid {c}")) for c in VALIDATED_COLUMNS
