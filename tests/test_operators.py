@@ -373,3 +373,24 @@ def test_cleaning_job_from_csv(spark, tmp_path):
     assert quarantine == {2: "Duplicate; ", 3: "Invalid Amount; Missing values; "}
     metrics = {(r.rule, r.column): r.rows for r in spark.read.parquet(paths["metrics"]).collect()}
     assert metrics[("good", None)] == 1 and metrics[("bad", None)] == 2 and metrics[("duplicate", None)] == 1
+
+
+def test_convert_temporal_modes(spark):
+    feed = spark.createDataFrame([(1, "2024-01-05", 1.0), (2, "soon", 2.0), (3, None, 3.0)],
+                                 "customer_id bigint, transaction_date string, amount double")
+    coerce = {r.customer_id: r.transaction_day for r in loyalty.convert_temporal(feed).collect()}
+    keep = {r.customer_id: r.transaction_day for r in loyalty.convert_temporal(feed, on_error="keep").collect()}
+    assert coerce == {1: dt.date(2024, 1, 5), 2: None, 3: None} and keep == {1: None, 2: None, 3: None}
+    ok = feed.filter("customer_id != 2")
+    assert [r.transaction_day for r in loyalty.convert_temporal(ok, on_error="keep").orderBy("customer_id").collect()] == [
+        dt.date(2024, 1, 5), None
+    ]
+
+
+def test_value_distribution_small_code_lists(spark):
+    raw = landed(spark, [{"Gender": g, "Name": f"N{i}"} for i, g in enumerate(["Male", "Female", "Male"] * 5)])
+    out = profiling.value_distribution(raw, k=10, max_distinct=2).collect()
+    cols = {r.column for r in out}
+    assert "Gender" in cols and "Name" not in cols
+    male = [r for r in out if r.column == "Gender" and r.value == "Male"][0]
+    assert (male["rank"], male["count"], male.more_values) == (1, 10, 0)

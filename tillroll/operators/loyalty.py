@@ -60,12 +60,24 @@ def drop_duplicate_rows(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*cols).agg((F.count(F.lit(1)) - 1).cast("bigint").alias("removed"))
 
 
-def convert_temporal(feed: DataFrame, date: str = "transaction_date", out: str = "transaction_day") -> DataFrame:
-    """Parse the date column (failures null) and report whether every present value parsed."""
+def convert_temporal(
+    feed: DataFrame, date: str = "transaction_date", out: str = "transaction_day", on_error: str = "coerce"
+) -> DataFrame:
+    """Parse the date column and report whether every present value parsed.
+
+    ``on_error='coerce'`` nulls the values that fail; ``on_error='keep'``
+    converts the column only when every present value parses, and otherwise
+    leaves it as text (the parsed column is then null throughout).
+    """
     parsed = parse_date(F.col(date))
     present = F.col(date).isNotNull() & (strip_ws(F.col(date)) != "")
     failures = feed.select(F.count_if(present & parsed.isNull())).scalar()
-    return feed.withColumn(out, parsed).withColumn("column_converts", failures == 0)
+    converts = failures == 0
+    if on_error == "keep":
+        parsed = F.when(converts, parsed)
+    elif on_error != "coerce":
+        raise ValueError("on_error must be 'coerce' or 'keep'")
+    return feed.withColumn(out, parsed).withColumn("column_converts", converts)
 
 
 def prepare_feed(

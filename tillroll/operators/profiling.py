@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import has_control_char, parse_date, parse_time, profile_null, strip_ws, to_number
+from tillroll.functions import has_control_char, parse_date, parse_time, profile_null, to_number
 from tillroll.functions.dates import DATE_CUE
 from tillroll.functions.numbers import is_plain_number
 from tillroll.operators.cleaning import numeric_view, profiled_view
@@ -378,12 +378,19 @@ def _top_k(counts: DataFrame, k: int, nulls_last: bool = True) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def value_distribution(raw: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` non-null values per text column, share of non-null rows, values left over."""
+def value_distribution(raw: DataFrame, k: int = 10, max_distinct: int | None = None) -> DataFrame:
+    """Top ``k`` non-null values per text column, share of non-null rows, values left over.
+
+    With ``max_distinct``, only columns with at most that many distinct
+    values are reported (the short listing of small code lists).
+    """
     view = profiled_view(raw)
     counts = value_counts(view, CATEGORICAL_COLUMNS).filter(F.col("value").isNotNull())
     totals = counts.groupBy("column").agg(F.sum("count").alias("_nn"), F.count(F.lit(1)).alias("_distinct"))
+    if max_distinct is not None:
+        totals = totals.filter(F.col("_distinct") <= max_distinct)
     top = _top_k(counts, k)
+    # One row per column at most: a bounded broadcast.
     out = top.join(F.broadcast(totals), "column").select(
         "column", F.col("rank").cast("bigint"), "value", F.col("count").cast("bigint"),
         _pct(F.col("count"), F.col("_nn")).alias("pct"),
