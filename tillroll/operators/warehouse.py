@@ -143,21 +143,23 @@ def customer_analytics(sales: DataFrame) -> DataFrame:
         F.count_distinct("product_type").alias("product_diversity"),
         F.avg("ratings").alias("_rating"),
     )
-    snapshot = per_all.select(F.max("_last")).scalar()
-    per = per_all.filter(F.col("customer_id").isNotNull())
-    largest = F.datediff(snapshot, per.select(F.min("_last")).scalar())
-    recency = F.coalesce(F.datediff(snapshot, F.col("_last")), largest).cast("bigint")
+    # Table-wide scalars are bound once as columns, so each subquery runs once.
+    customers = per_all.filter(F.col("customer_id").isNotNull())
+    per = customers.withColumn("snapshot_date", per_all.select(F.max("_last")).scalar())
+    # A customer without any dated sale takes the largest recency of all customers.
+    per = per.withColumn("_largest", F.datediff("snapshot_date", customers.select(F.min("_last")).scalar()))
+    per = per.withColumn("recency", F.coalesce(F.datediff("snapshot_date", "_last"), F.col("_largest")).cast("bigint"))
     return per.select(
         "customer_id",
-        recency.alias("recency"),
+        "recency",
         F.col("frequency").cast("bigint"),
         F.col("monetary").cast("double"),
         F.lit(1).cast("bigint").alias("rfm_score"),
         F.lit("Medium").alias("segment"),
         F.col("product_diversity").cast("bigint"),
         F.coalesce(F.col("_rating"), F.lit(0.0)).alias("avg_rating"),
-        (F.col("monetary") * F.col("frequency") / (recency + 1)).alias("clv_score"),
-        snapshot.alias("snapshot_date"),
+        (F.col("monetary") * F.col("frequency") / (F.col("recency") + 1)).alias("clv_score"),
+        "snapshot_date",
     )
 
 

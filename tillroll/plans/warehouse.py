@@ -166,16 +166,18 @@ def customer_value(orders: DataFrame, customer: str, order_key: str, day: str, t
         F.count_distinct(order_key).alias("frequency"),
         exact_sum(F.col(total)).alias("monetary"),
     )
-    snapshot = per_all.select(F.max("_last")).scalar()
-    per = per_all.filter(F.col(customer).isNotNull())
-    recency = F.datediff(snapshot, F.col("_last")).cast("bigint")
+    # The snapshot is bound once as a column, so its subquery runs once.
+    per = per_all.filter(F.col(customer).isNotNull()).withColumn(
+        "snapshot_date", per_all.select(F.max("_last")).scalar()
+    )
+    per = per.withColumn("recency", F.datediff("snapshot_date", "_last").cast("bigint"))
     return per.select(
         customer,
-        recency.alias("recency"),
+        "recency",
         F.col("frequency").cast("bigint"),
         F.col("monetary").cast("double"),
-        (F.col("monetary") * F.col("frequency") / (recency + 1)).alias("clv_score"),
-        snapshot.alias("snapshot_date"),
+        (F.col("monetary") * F.col("frequency") / (F.col("recency") + 1)).alias("clv_score"),
+        "snapshot_date",
     )
 
 
