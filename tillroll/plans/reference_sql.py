@@ -59,6 +59,75 @@ def _normalize_id(col: str) -> str:
 
 _ALL = ", ".join(SOURCE_COLUMNS)
 
+_MONTHS = [
+    "january", "february", "march", "april", "may", "june",
+    "july", "august", "september", "october", "november", "december",
+]
+
+
+def _sql_date(y: str, m: str, d: str) -> str:
+    return f"CASE WHEN ({y}) BETWEEN 1 AND 9999 THEN try(make_date({y}, {m}, {d})) END"
+
+
+def _sql_year(part: str, pivot: int) -> str:
+    n = f"TRY_CAST({part} AS INT)"
+    return f"CASE WHEN length({part}) = 2 THEN CASE WHEN {n} <= {pivot} THEN 2000 + {n} ELSE 1900 + {n} END ELSE {n} END"
+
+
+def _sql_month(name: str) -> str:
+    arms = " ".join(
+        f"WHEN lower({name}) IN ('{full}', '{full[:3]}') THEN {i}" for i, full in enumerate(_MONTHS, start=1)
+    )
+    return f"CASE {arms} END"
+
+
+def _parse_date_sql(col: str, pivot: int = 50) -> str:
+    """The free-form date rule over ``col``, stated with full-match patterns and make_date."""
+    v = _strip(col)
+    p = f"string_split_regex({v}, '[-/., ]+')"
+
+    def part(i: int) -> str:
+        return f"{p}[{i}]"
+
+    def num(i: int) -> str:
+        return f"TRY_CAST({part(i)} AS INT)"
+
+    def sub(start: int, length: int) -> str:
+        return f"TRY_CAST(substr({v}, {start}, {length}) AS INT)"
+
+    return f"""CASE
+  WHEN regexp_full_match({v}, '[0-9]{{1,2}}-[0-9]{{1,2}}-([0-9]{{2}}|[0-9]{{4}})')
+    OR regexp_full_match({v}, '[0-9]{{1,2}}/[0-9]{{1,2}}/([0-9]{{2}}|[0-9]{{4}})')
+    THEN coalesce({_sql_date(_sql_year(part(3), pivot), num(1), num(2))}, {_sql_date(_sql_year(part(3), pivot), num(2), num(1))})
+  WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') OR regexp_full_match({v}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}')
+    THEN {_sql_date(num(1), num(2), num(3))}
+  WHEN regexp_full_match({v}, '[0-9]{{1,2}}\.[0-9]{{1,2}}\.([0-9]{{2}}|[0-9]{{4}})')
+    THEN {_sql_date(_sql_year(part(3), pivot), num(2), num(1))}
+  WHEN regexp_full_match({v}, '[0-9]{{8}}')
+    THEN coalesce({_sql_date(sub(1, 4), sub(5, 2), sub(7, 2))}, {_sql_date(sub(5, 4), sub(1, 2), sub(3, 2))})
+  WHEN regexp_full_match({v}, '[A-Za-z]+ [0-9]{{1,2}}, [0-9]{{4}}')
+    THEN {_sql_date(num(3), _sql_month(part(1)), num(2))}
+  WHEN regexp_full_match({v}, '[0-9]{{1,2}} [A-Za-z]+ [0-9]{{4}}')
+    THEN {_sql_date(num(3), _sql_month(part(2)), num(1))}
+  WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND {sub(12, 2)} <= 23 AND {sub(15, 2)} <= 59 AND {sub(18, 2)} <= 59
+    THEN {_sql_date(sub(1, 4), sub(6, 2), sub(9, 2))}
+END"""
+
+
+def _parse_mixed_date_sql(col: str, pivot: int = 68) -> str:
+    v = _strip(col)
+    p = f"string_split_regex({v}, '[-/]')"
+    n = [f"TRY_CAST({p}[{i}] AS INT)" for i in (1, 2, 3)]
+    yy = f"CASE WHEN {n[2]} <= {pivot} THEN 2000 + {n[2]} ELSE 1900 + {n[2]} END"
+    return f"""CASE
+  WHEN contains({v}, '/') THEN CASE WHEN regexp_full_match({v}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+    THEN {_sql_date(n[2], n[0], n[1])} END
+  WHEN contains({v}, '-') THEN CASE
+    WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN {_sql_date(n[0], n[1], n[2])}
+    WHEN regexp_full_match({v}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{2}}') THEN {_sql_date(yy, n[0], n[1])} END
+END"""
+
 ORDER_CUSTOMER_VALUE_SQL = """
 WITH o AS (
   SELECT o_custkey, o_orderkey, CAST(o_orderdate AS DATE) AS d, o_totalprice FROM orders
@@ -195,7 +264,19 @@ CORRELATIONS_SQL = (
     )
 )
 
+STANDARDIZE_DATES_SQL = f"SELECT {ROW_ID}, Date, {_parse_date_sql('Date')} AS date_value FROM txn_raw"
+
+STANDARDIZE_MIXED_DATES_SQL = f"SELECT {ROW_ID}, Date, {_parse_mixed_date_sql('Date')} AS tx_date FROM txn_raw"
+
+FUTURE_DATES_SQL = (
+    f"SELECT {ROW_ID}, Date, date_value FROM ({STANDARDIZE_DATES_SQL}) "
+    "WHERE date_value > DATE '2025-01-01'"
+)
+
 REFERENCE_SQL = {
+    "standardize_dates": STANDARDIZE_DATES_SQL,
+    "standardize_mixed_dates": STANDARDIZE_MIXED_DATES_SQL,
+    "future_dates": FUTURE_DATES_SQL,
     "order_customer_value": ORDER_CUSTOMER_VALUE_SQL,
     "normalize_null_tokens": NORMALIZE_NULL_TOKENS_SQL,
     "standardize_phones": STANDARDIZE_PHONES_SQL,
