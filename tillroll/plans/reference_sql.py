@@ -10,7 +10,9 @@ agree on which columns play which role.
 from __future__ import annotations
 
 from tillroll.functions.nulls import PLACEHOLDER_TOKENS, READ_NULL_TOKENS
-from tillroll.schema import NONZERO_COLUMNS, NUMERIC_COLUMNS, ROW_ID, SOURCE_COLUMNS
+from tillroll.schema import (
+    ID_COLUMNS, NONZERO_COLUMNS, NUMERIC_COLUMNS, ROW_ID, SOURCE_COLUMNS, TEXT_COLUMNS, VALIDATED_COLUMNS,
+)
 
 # RE2 class of Unicode white space plus the separators 0x1C-0x1F.
 _WS = r"[\t\n\x0b\x0c\r\x{1c}-\x{1f}\x{85}\pZ]"
@@ -273,7 +275,71 @@ FUTURE_DATES_SQL = (
     "WHERE date_value > DATE '2025-01-01'"
 )
 
+def _time_sql(col: str) -> str:
+    parts = [f"TRY_CAST(split_part({col}, ':', {i}) AS INT)" for i in (1, 2, 3)]
+    return (
+        f"CASE WHEN regexp_full_match({col}, '[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}') "
+        f"AND {parts[0]} <= 23 AND {parts[1]} <= 59 AND {parts[2]} <= 59 "
+        f"THEN printf('%02d:%02d:%02d', {parts[0]}, {parts[1]}, {parts[2]}) END"
+    )
+
+
+def _cleaned_sql(c: str) -> str:
+    r = _read_null(c)
+    if c == "Date":
+        return _parse_date_sql(r)
+    if c == "Time":
+        return _time_sql(r)
+    if c == "Phone":
+        d = f"regexp_replace(regexp_replace({r}, '\\.0$', ''), '[^0-9]', '', 'g')"
+        return f"CASE WHEN length({d}) >= 10 THEN {d} END"
+    if c in ID_COLUMNS:
+        return _normalize_id(r)
+    if c in NUMERIC_COLUMNS:
+        return _clean_numeric(c)
+    if c in TEXT_COLUMNS:
+        return f"nullif(trim(regexp_replace({r}, '{_WS}+', ' ', 'g')), '')"
+    raise ValueError(c)
+
+
+_VALIDATED_VIEW = f"""
+WITH c AS (
+  SELECT {ROW_ID}, {", ".join(f"{_cleaned_sql(c)} AS {c}" for c in SOURCE_COLUMNS)},
+         {", ".join(f"({_read_null(c)}) IS NOT NULL AS p_{c}" for c in VALIDATED_COLUMNS)}
+  FROM txn_raw
+), d AS (SELECT *, min({ROW_ID}) OVER (PARTITION BY {_ALL}) AS first_row FROM c)
+SELECT {ROW_ID}, {_ALL}, list_filter([
+  {", ".join(f"CASE WHEN p_{c} AND {c} IS NULL THEN 'Invalid {c}' END" for c in VALIDATED_COLUMNS)},
+  CASE WHEN {" OR ".join(f"{c} IS NULL" for c in SOURCE_COLUMNS)} THEN 'Missing values' END,
+  CASE WHEN {ROW_ID} > first_row THEN 'Duplicate' END,
+  {", ".join(f"CASE WHEN {c} = 0 THEN 'Zero {c}' END" for c in NONZERO_COLUMNS)}
+], lambda x: x IS NOT NULL) AS msgs
+FROM d
+"""
+
+CLEAN_AND_QUARANTINE_SQL = f"""
+SELECT {ROW_ID}, {_ALL},
+       CASE WHEN len(msgs) > 0 THEN array_to_string(msgs, '; ') || '; ' END AS Validation_Errors
+FROM ({_VALIDATED_VIEW})
+"""
+
+VALIDATION_METRICS_SQL = f"""
+WITH v AS ({_VALIDATED_VIEW}), n AS (SELECT count(*) AS n FROM v),
+m AS (SELECT {ROW_ID}, unnest(msgs) AS msg FROM v)
+SELECT CASE WHEN msg LIKE 'Invalid %' THEN 'invalid' WHEN msg LIKE 'Zero %' THEN 'zero'
+            WHEN msg = 'Duplicate' THEN 'duplicate' ELSE 'missing' END AS rule,
+       CASE WHEN msg LIKE 'Invalid %' OR msg LIKE 'Zero %' THEN split_part(msg, ' ', 2) END AS "column",
+       count(*) AS rows, 100.0 * count(*) / (SELECT n FROM n) AS pct
+FROM m GROUP BY 1, 2
+UNION ALL
+SELECT 'good', NULL, count(*) FILTER (WHERE len(msgs) = 0), 100.0 * count(*) FILTER (WHERE len(msgs) = 0) / (SELECT n FROM n) FROM v
+UNION ALL
+SELECT 'bad', NULL, count(*) FILTER (WHERE len(msgs) > 0), 100.0 * count(*) FILTER (WHERE len(msgs) > 0) / (SELECT n FROM n) FROM v
+"""
+
 REFERENCE_SQL = {
+    "clean_and_quarantine": CLEAN_AND_QUARANTINE_SQL,
+    "validation_metrics": VALIDATION_METRICS_SQL,
     "standardize_dates": STANDARDIZE_DATES_SQL,
     "standardize_mixed_dates": STANDARDIZE_MIXED_DATES_SQL,
     "future_dates": FUTURE_DATES_SQL,
