@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from tillroll.functions.nulls import PLACEHOLDER_TOKENS, READ_NULL_TOKENS
 from tillroll.schema import (
-    ID_COLUMNS, NONZERO_COLUMNS, NUMERIC_COLUMNS, ROW_ID, SOURCE_COLUMNS, TEXT_COLUMNS, VALIDATED_COLUMNS,
+    CATEGORICAL_COLUMNS, ID_COLUMNS, NONZERO_COLUMNS, NUMERIC_COLUMNS, ROW_ID, SOURCE_COLUMNS, TEXT_COLUMNS,
+    VALIDATED_COLUMNS,
 )
 
 # RE2 class of Unicode white space plus the separators 0x1C-0x1F.
@@ -337,7 +338,71 @@ UNION ALL
 SELECT 'bad', NULL, count(*) FILTER (WHERE len(msgs) > 0), 100.0 * count(*) FILTER (WHERE len(msgs) > 0) / (SELECT n FROM n) FROM v
 """
 
+NORMALIZE_TEXT_SQL = (
+    f"SELECT {ROW_ID}, "
+    + ", ".join(f"nullif(trim(regexp_replace({c}, '{_WS}+', ' ', 'g')), '') AS {c}" for c in TEXT_COLUMNS)
+    + " FROM txn_raw"
+)
+
+
+def _is_read_null(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN {_in(READ_NULL_TOKENS)})"
+
+
+def _is_blank(c: str) -> str:
+    return f"(NOT {_is_read_null(c)} AND regexp_full_match({c}, '{_WS}+'))"
+
+
+FLAG_BLANK_TEXT_SQL = " UNION ALL ".join(
+    f"SELECT {ROW_ID}, '{c}' AS \"column\", 'Empty {c}' AS message FROM txn_raw WHERE {_is_blank(c)}"
+    for c in CATEGORICAL_COLUMNS
+)
+
+FLAG_INVALID_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT {ROW_ID}, '{c}' AS \"column\", {c} AS value, 'Invalid {c}' AS message FROM txn_raw "
+    f"WHERE NOT {_is_read_null(c)} AND ({_cleaned_sql(c)}) IS NULL"
+    for c in VALIDATED_COLUMNS
+)
+
+_AUDIT_VIEW = f"""
+WITH r AS ({_READ_VIEW}),
+g AS (SELECT {ROW_ID}, count(*) OVER (PARTITION BY {_ALL}) AS copies FROM r),
+a AS (
+  SELECT t.*, g.copies,
+         {_parse_date_sql(_read_null('t.Date'))} AS Date_parsed,
+         {_time_sql(_read_null('t.Time'))} AS Time_parsed
+  FROM txn_raw t JOIN g USING ({ROW_ID})
+)
+SELECT {ROW_ID}, Date_parsed, Time_parsed, list_filter([
+  CASE WHEN Date_parsed IS NULL OR Time_parsed IS NULL OR {" OR ".join(_is_read_null(c) for c in SOURCE_COLUMNS)}
+       THEN 'Missing values' END,
+  CASE WHEN copies > 1 THEN 'Duplicate' END,
+  {", ".join(f"CASE WHEN {_number(c)} < 0 THEN 'Negative {c}' END" for c in NUMERIC_COLUMNS)},
+  {", ".join(f"CASE WHEN {_clean_numeric(c)} = 0 THEN 'Zero {c}' END" for c in NONZERO_COLUMNS)},
+  {", ".join(f"CASE WHEN {_is_blank(c)} THEN 'Empty {c}' END" for c in CATEGORICAL_COLUMNS)}
+], lambda x: x IS NOT NULL) AS issues
+FROM a
+"""
+
+AUDIT_PROBLEM_ROWS_SQL = f"""
+SELECT {ROW_ID}, Date_parsed, Time_parsed, array_to_string(issues, '; ') || '; ' AS Data_Quality_Issues
+FROM ({_AUDIT_VIEW}) WHERE len(issues) > 0
+"""
+
+QUALITY_SCORE_SQL = f"""
+SELECT count(*) AS rows, count(*) FILTER (WHERE len(issues) > 0) AS problem_rows,
+       count(*) FILTER (WHERE len(issues) = 0) AS clean_rows,
+       100.0 * count(*) FILTER (WHERE len(issues) = 0) / nullif(count(*), 0) AS quality_pct,
+       100.0 * count(*) FILTER (WHERE len(issues) > 0) / nullif(count(*), 0) AS problem_pct
+FROM ({_AUDIT_VIEW})
+"""
+
 REFERENCE_SQL = {
+    "normalize_text": NORMALIZE_TEXT_SQL,
+    "flag_blank_text": FLAG_BLANK_TEXT_SQL,
+    "flag_invalid_cells": FLAG_INVALID_CELLS_SQL,
+    "audit_problem_rows": AUDIT_PROBLEM_ROWS_SQL,
+    "quality_score": QUALITY_SCORE_SQL,
     "clean_and_quarantine": CLEAN_AND_QUARANTINE_SQL,
     "validation_metrics": VALIDATION_METRICS_SQL,
     "standardize_dates": STANDARDIZE_DATES_SQL,
