@@ -104,7 +104,7 @@ def _parse_date_sql(col: str, pivot: int = 50) -> str:
     THEN coalesce({_sql_date(_sql_year(part(3), pivot), num(1), num(2))}, {_sql_date(_sql_year(part(3), pivot), num(2), num(1))})
   WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') OR regexp_full_match({v}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}')
     THEN {_sql_date(num(1), num(2), num(3))}
-  WHEN regexp_full_match({v}, '[0-9]{{1,2}}\.[0-9]{{1,2}}\.([0-9]{{2}}|[0-9]{{4}})')
+  WHEN regexp_full_match({v}, '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.([0-9]{{2}}|[0-9]{{4}})')
     THEN {_sql_date(_sql_year(part(3), pivot), num(2), num(1))}
   WHEN regexp_full_match({v}, '[0-9]{{8}}')
     THEN coalesce({_sql_date(sub(1, 4), sub(5, 2), sub(7, 2))}, {_sql_date(sub(5, 4), sub(1, 2), sub(3, 2))})
@@ -397,7 +397,98 @@ SELECT count(*) AS rows, count(*) FILTER (WHERE len(issues) > 0) AS problem_rows
 FROM ({_AUDIT_VIEW})
 """
 
+_GOOD = f"SELECT {ROW_ID}, {_ALL} FROM ({_VALIDATED_VIEW}) WHERE len(msgs) = 0"
+
+CUSTOMER_MASTER_SQL = f"""
+SELECT Customer_ID AS customer_id,
+       arg_min(Name, {ROW_ID}) AS name, arg_min(Email, {ROW_ID}) AS email, arg_min(Phone, {ROW_ID}) AS phone,
+       arg_min(Address, {ROW_ID}) AS address, arg_min(City, {ROW_ID}) AS city, arg_min(State, {ROW_ID}) AS state,
+       arg_min(Zipcode, {ROW_ID}) AS zipcode, arg_min(Country, {ROW_ID}) AS country,
+       CAST(trunc(arg_min(Age, {ROW_ID})) AS BIGINT) AS age, arg_min(Gender, {ROW_ID}) AS gender,
+       arg_min(Income, {ROW_ID}) AS income, arg_min(Customer_Segment, {ROW_ID}) AS customer_segment,
+       true AS is_loyalty_member, min(Date) AS customer_since, CAST(0 AS BIGINT) AS total_loyalty_points,
+       CAST(0 AS BIGINT) AS bonus_points, CAST(NULL AS DATE) AS last_points_update, max(Date) AS last_purchase_date
+FROM ({_GOOD}) WHERE Customer_ID IS NOT NULL GROUP BY Customer_ID
+"""
+
+PRODUCT_MASTER_SQL = f"""
+SELECT printf('P%06d', row_number() OVER (ORDER BY first_row)) AS product_key,
+       Product_Category AS product_category, Product_Brand AS product_brand, Product_Type AS product_type,
+       products AS product_full_name, true AS is_active
+FROM (SELECT Product_Category, Product_Brand, Product_Type, products, min({ROW_ID}) AS first_row
+      FROM ({_GOOD}) GROUP BY ALL)
+"""
+
+_MONTH_CASE = "CASE " + " ".join(
+    f"WHEN Month = '{m.capitalize()}' THEN {i}" for i, m in enumerate(_MONTHS, start=1)
+) + " END"
+
+_SALES = f"""
+SELECT Transaction_ID AS transaction_id, Customer_ID AS customer_id, Date AS date,
+       CAST(coalesce(year(Date), CAST(trunc(Year) AS BIGINT)) AS BIGINT) AS year,
+       CAST(coalesce(month(Date), {_MONTH_CASE}) AS BIGINT) AS month, Time AS time,
+       CAST(trunc(Total_Purchases) AS BIGINT) AS total_purchases, Amount AS amount, Total_Amount AS total_amount,
+       Product_Category AS product_category, Product_Brand AS product_brand, Product_Type AS product_type,
+       Shipping_Method AS shipping_method, Payment_Method AS payment_method, Order_Status AS order_status,
+       CAST(trunc(Ratings) AS BIGINT) AS ratings, Feedback AS feedback,
+       TIMESTAMP '2025-01-01 00:00:00' AS ingestion_timestamp, 'PASS' AS data_quality_flag,
+       CAST(NULL AS VARCHAR) AS reject_reason
+FROM (SELECT *, row_number() OVER (PARTITION BY Transaction_ID ORDER BY {ROW_ID}) AS rn FROM ({_GOOD})
+      WHERE Transaction_ID IS NOT NULL) WHERE rn = 1
+"""
+
+SALES_TRANSACTIONS_SQL = _SALES
+
+CUSTOMER_ANALYTICS_SQL = f"""
+WITH s AS ({_SALES}), snap AS (SELECT max(date) AS d FROM s),
+per AS (
+  SELECT customer_id, max(date) AS last_day, count(DISTINCT transaction_id) AS frequency,
+         CAST(coalesce(sum(CAST(total_amount AS DECIMAL(38,10))), 0) AS DOUBLE) AS monetary,
+         count(DISTINCT product_type) AS product_diversity, coalesce(avg(ratings), 0.0) AS avg_rating
+  FROM s WHERE customer_id IS NOT NULL GROUP BY customer_id
+), r AS (
+  SELECT *, coalesce(date_diff('day', last_day, (SELECT d FROM snap)),
+                     date_diff('day', (SELECT min(last_day) FROM per), (SELECT d FROM snap))) AS recency
+  FROM per
+)
+SELECT customer_id, CAST(recency AS BIGINT) AS recency, CAST(frequency AS BIGINT) AS frequency, monetary,
+       CAST(1 AS BIGINT) AS rfm_score, 'Medium' AS segment, CAST(product_diversity AS BIGINT) AS product_diversity,
+       avg_rating, monetary * frequency / (recency + 1) AS clv_score, (SELECT d FROM snap) AS snapshot_date
+FROM r
+"""
+
+LOYALTY_LEDGER_SQL = f"""
+WITH s AS (
+  SELECT customer_id, transaction_id, date, CAST(floor(coalesce(total_amount, 0) / 10) AS BIGINT) AS points_earned
+  FROM ({_SALES})
+)
+SELECT printf('L%07d', row_number() OVER (ORDER BY customer_id NULLS LAST, date NULLS LAST, transaction_id)) AS loyalty_txn_id,
+       customer_id, transaction_id, points_earned, CAST(0 AS BIGINT) AS points_redeemed, CAST(0 AS BIGINT) AS bonus_points,
+       CAST(sum(points_earned) OVER (PARTITION BY customer_id ORDER BY date NULLS LAST, transaction_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS balance_after,
+       date AS event_date, 'EARN' AS event_type
+FROM s
+"""
+
+FLAT_SALES_SQL = f"""
+SELECT Transaction_ID, Customer_ID, Total_Amount, Product_Category, Shipping_Method, Payment_Method,
+       Order_Status, Ratings, Feedback FROM ({_GOOD})
+"""
+
+FLAT_CUSTOMER_ANALYTICS_SQL = f"""
+SELECT Customer_ID, CAST(sum(CAST(Total_Amount AS DECIMAL(38,10))) AS DOUBLE) AS total_spend,
+       avg(Ratings) AS avg_rating, CAST(sum(CAST(Total_Purchases AS DECIMAL(38,10))) AS DOUBLE) AS total_purchases
+FROM ({_GOOD}) WHERE Customer_ID IS NOT NULL GROUP BY Customer_ID
+"""
+
 REFERENCE_SQL = {
+    "customer_master": CUSTOMER_MASTER_SQL,
+    "product_master": PRODUCT_MASTER_SQL,
+    "sales_transactions": SALES_TRANSACTIONS_SQL,
+    "customer_analytics": CUSTOMER_ANALYTICS_SQL,
+    "loyalty_ledger": LOYALTY_LEDGER_SQL,
+    "flat_sales": FLAT_SALES_SQL,
+    "flat_customer_analytics": FLAT_CUSTOMER_ANALYTICS_SQL,
     "normalize_text": NORMALIZE_TEXT_SQL,
     "flag_blank_text": FLAG_BLANK_TEXT_SQL,
     "flag_invalid_cells": FLAG_INVALID_CELLS_SQL,
