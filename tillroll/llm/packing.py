@@ -46,10 +46,16 @@ class WordIds(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         # Set between words that are encoded together, to tell their ids apart.
         self.mark = self.tokenizer.encode("\x01", add_special_tokens=False).ids
 
     def _encode(self, words: list[bytes]) -> None:
+        # Lower-case ASCII letters pass the normaliser and the splitter as they are, so the model can have them at once.
+        direct = [w for w in words if w.isalpha() and w.islower()]
+        for word in direct:
+            self[word] = array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
+        words = list(set(words).difference(direct))
         plain = [w for w in words if b"\x01" not in w]
         for word in set(words) - set(plain):
             self[word] = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
