@@ -40,6 +40,8 @@ from tillroll.session import materialize
 COUNTERS = 20
 PARTS = 16
 FRAGMENTS = 16
+#: At most so many keys (24 bytes each) are broadcast.
+FEW = 200_000
 #: An n-gram is 8 bits of how common it is above 55 bits of hash.
 HASH_BITS = 55
 
@@ -146,10 +148,19 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     left = fragments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("_in_a"))
     right = fragments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("_in_b"))
     met = pairs.join(left, "a").join(right, ["b", "fragment"])
-    counted = met.select("a", "b", "wanted", F.size(F.array_intersect("_in_a", "_in_b")).alias("_common"))
+    # Repeated rows bring a fragment more than once.
+    counted = met.groupBy("a", "b", "wanted", "fragment").agg(F.max(F.size(F.array_intersect("_in_a", "_in_b"))).alias("_common"))
     return counted.groupBy("a", "b", "wanted").agg(F.sum("_common").alias("_common")).filter("_common >= wanted").select("a", "b")
 
 
+def _enough_ahead(n_a: Column, at_a: Column, n_b: Column, at_b: Column, wanted: Column) -> Column:
+    """Whether sets that share their places ``at_a`` and ``at_b`` can have enough in common from there on.
+
+    True at the first n-gram that a linked pair shares, so each such pair is found.
+    """
+    return F.least(n_a - at_a, n_b - at_b) >= wanted
+
+
 def similar_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -172,39 +183,39 @@ def similar_groups(
     )
     nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
+    def cut_sets(pairs: DataFrame) -> DataFrame:
+        """The fragments of every set in ``pairs``, from one document that has it."""
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        needed = materialize(needed.join(nodes.select("node", "_row.*"), "node"))
+        # Few keys go to the texts; beyond that bound the texts go to the keys.
+        whole = texts.join(F.broadcast(needed) if needed.count() <= FEW else needed, KEY)
+        return materialize(_fragments(whole.select("node", "text"), levels, size))
+
     # Documents under their first n-grams.  How common the very first is tells how typical a document is.
     typical = F.shiftright(F.get("first", F.lit(0)), HASH_BITS)
     listed = nodes.select("node", "n", typical.alias("_typical"), F.posexplode("first").alias("at", "gram"))
-    most = F.max(F.struct("_typical", "n", "node")).alias("_hub")
-    hubs = listed.groupBy("gram").agg(F.count(F.lit(1)).alias("_all"), most).filter("_all > 1")
-    met = materialize(
-        listed.join(hubs.select("gram", F.col("_hub.node").alias("hub"), F.col("_hub.n").alias("hub_n")), "gram")
-        .select("gram", "node", "n", "at", "hub", "hub_n")
-    )
-    wanted = _overlap_wanted(F.col("n"), F.col("hub_n"), percent)
-    to_hub = met.filter("node != hub").select(F.col("node").alias("b"), F.col("hub").alias("a"), wanted.alias("wanted"), "n", "hub_n")
-    to_hub = to_hub.filter("wanted <= least(n, hub_n)").select("a", "b", "wanted").distinct()
-
-    # The sets of documents that met another are cut once, and serve both comparisons.
-    needed = met.select("node").distinct().join(nodes.select("node", "_row.*"), "node")
-    whole = texts.join(needed, KEY).select("node", "text")
-    fragments = materialize(_fragments(whole, levels, size).dropDuplicates(["node", "fragment"]))
-    links = materialize(_linked(to_hub, fragments, percent))
+    most = F.max(F.struct("_typical", "n", "node", "at")).alias("_hub")
+    hubs = listed.groupBy("gram").agg(F.count(F.lit(1)).alias("_all"), most).filter("_all > 1").select("gram", "_hub")
+    met = materialize(listed.join(hubs, "gram").select("gram", "node", "n", "at", "_hub"))
+    hub = {c: F.col(f"_hub.{c}") for c in ("node", "n", "at")}
+    wanted = _overlap_wanted(F.col("n"), hub["n"], percent)
+    to_hub = met.filter((F.col("node") != hub["node"]) & _enough_ahead(F.col("n"), F.col("at"), hub["n"], hub["at"], wanted))
+    to_hub = materialize(to_hub.select(hub["node"].alias("a"), F.col("node").alias("b"), wanted.alias("wanted")).distinct())
+    links = materialize(_linked(to_hub, cut_sets(to_hub), percent))
 
     # A linked document goes under its hub; what is under the same hub needs no further comparison.
     under = links.groupBy(F.col("b").alias("node")).agg(F.max("a").alias("_under"))
     placed = met.join(under, "node", "left").select("gram", "node", "n", "at", F.coalesce("_under", "node").alias("_under"))
     several = placed.groupBy("gram").agg(F.min("_under").alias("_low"), F.max("_under").alias("_high")).filter("_low != _high")
-    open_ = materialize(placed.join(several.select("gram"), "gram", "left_semi"))
-    a = open_.select("gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "at", "_under")])
-    b = open_.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "at", "_under")])
+    apart = placed.join(several.select("gram"), "gram", "left_semi")
+    a = apart.select("gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "at", "_under")])
+    b = apart.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "at", "_under")])
     wanted = _overlap_wanted(F.col("n_a"), F.col("n_b"), percent)
-    # At the first n-gram that two sets share, all that they can have in common still lies ahead.
-    ahead = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    apart = (F.col("node_a") < F.col("node_b")) & (F.col("_under_a") != F.col("_under_b")) & (ahead >= wanted)
-    pairs = a.join(b, (a["gram"] == b["gram"]) & apart)
+    fits = _enough_ahead(F.col("n_a"), F.col("at_a"), F.col("n_b"), F.col("at_b"), wanted)
+    pairs = a.join(b, (a["gram"] == b["gram"]) & (F.col("node_a") < F.col("node_b")) & (F.col("_under_a") != F.col("_under_b")) & fits)
     pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), wanted.alias("wanted")).distinct()
-    links = links.unionByName(_linked(pairs, fragments, percent))
+    pairs = materialize(pairs.join(to_hub, ["a", "b"], "left_anti").join(to_hub.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
+    links = links.unionByName(_linked(pairs, cut_sets(pairs), percent))
 
     roots = components(links)
     grouped = nodes.join(roots, "node", "left").select("set_a", "set_b", "least_id", F.coalesce("root", "node").alias("root"))
