@@ -42,7 +42,7 @@ _MIXED_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 _MIXED_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 _MIXED_DASH = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{2})$"
 
-_TIME = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_TIME = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _group(v: Column, pattern: str, idx: int) -> Column:

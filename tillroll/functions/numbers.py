@@ -40,7 +40,7 @@ def normalize_id(c: Column) -> Column:
 
 def phone_digits(c: Column, min_digits: int = 10) -> Column:
     """Drop one trailing '.0', keep ASCII digits; fewer than ``min_digits`` gives null."""
-    digits = F.regexp_replace(F.regexp_replace(c, r"\.0$", ""), r"[^0-9]", "")
+    digits = F.regexp_replace(F.regexp_replace(c, r"\.0\z", ""), r"[^0-9]", "")
     return F.when(F.length(digits) >= min_digits, digits)
 
 
@@ -53,12 +53,16 @@ def round_half_even(x: Column, places: int = 2) -> Column:
 def exact_sum(x: Column, scale: int = 10) -> Column:
     """Sum of doubles through a decimal, so the total does not depend on row order.
 
-    Returns a double.  Values too large for the decimal fall back to a plain
-    double sum instead of failing the job.
+    Returns a double.  NaN and infinite values give what they give in any
+    order.  A finite value or total too large for the decimal stops the job:
+    the sum could not be exact, and such an amount is a fault in the data.
     """
-    dec = x.try_cast(f"decimal(38,{scale})")
-    overflow = F.count_if(x.isNotNull() & dec.isNull()) > 0
+    endless = F.isnan(x) | (F.abs(x) == float("inf"))
+    dec = F.when(~endless, x.try_cast(f"decimal(38,{scale})"))
     total = F.try_sum(dec)
-    return F.when(overflow | (total.isNull() & (F.count(x) > 0)), F.sum(x)).otherwise(
-        F.coalesce(total.cast("double"), F.lit(0.0))
+    too_large = (F.count_if(~endless & dec.isNull()) > 0) | (total.isNull() & (F.count(dec) > 0))
+    return (
+        F.when(F.count_if(endless) > 0, F.sum(F.when(endless, x)))
+        .when(too_large, F.raise_error(F.lit("an amount is too large to be summed exactly")).cast("double"))
+        .otherwise(F.coalesce(total.cast("double"), F.lit(0.0)))
     )

@@ -11,6 +11,7 @@ Money is summed through decimals so totals do not depend on row order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,10 +85,13 @@ def prepare_feed(
     feed: DataFrame, customer: str = "customer_id", date: str = "transaction_date", amount: str = "amount",
     out_date: str = "transaction_day",
 ) -> DataFrame:
-    """Impute amounts, drop whole-row repeats, parse the date: customer, date text, day, amount."""
-    imputed = impute_missing(feed, amount)
-    deduped = imputed.dropDuplicates([customer, date, amount])
-    return deduped.select(customer, date, parse_date(F.col(date)).alias(out_date), amount)
+    """Impute amounts, drop rows repeated in all columns, parse the date.
+
+    Returns customer, date text, day and amount, then the feed's other columns.
+    """
+    deduped = impute_missing(feed, amount).distinct()
+    others = [c for c in feed.columns if c not in (customer, date, amount)]
+    return deduped.select(customer, date, parse_date(F.col(date)).alias(out_date), amount, *others)
 
 
 def prepare_report(feed: DataFrame, amount: str = "amount") -> DataFrame:
@@ -130,14 +134,15 @@ def attach_balance(accrued: DataFrame, balances: DataFrame, customer: str = "cus
 # ----------------------------------------------------------------------------
 
 def rfm_measures(
-    prepared: DataFrame, customer: str = "customer_id", day: str = "transaction_day", amount: str = "amount"
+    prepared: DataFrame, customer: str = "customer_id", day: str = "transaction_day", amount: str = "amount",
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Recency (days to the latest day of all rows), frequency (rows) and monetary (exact sum)."""
+    """Recency (days to ``as_of``, or to the latest day of all rows), frequency (rows) and monetary (exact sum)."""
     per_all = prepared.groupBy(customer).agg(
         F.max(day).alias("_last"), F.count(F.lit(1)).alias("frequency"), exact_sum(F.col(amount)).alias("monetary")
     )
     # The null customer's group takes part in the reference date only.
-    reference = per_all.select(F.max("_last")).scalar()
+    reference = F.lit(as_of) if as_of else per_all.select(F.max("_last")).scalar()
     per = per_all.filter(F.col(customer).isNotNull())
     return per.select(
         customer,

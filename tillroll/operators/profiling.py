@@ -82,15 +82,23 @@ def dataset_overview(raw: DataFrame) -> DataFrame:
     )
 
 
+def _every_column(per_col: DataFrame, cols: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """``per_col`` with a row for each of ``cols``, also those without any value; their ``counts`` are 0."""
+    named = per_col.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column"))
+    return named.join(per_col, "column", "left").withColumns({c: F.coalesce(c, F.lit(0)) for c in counts})
+
+
 def _column_counts(raw: DataFrame) -> DataFrame:
     """Per column of the numeric view: non-null, null and distinct non-null counts, and n."""
-    view = numeric_view(raw)
+    # Adding zero turns -0.0 into 0.0, which is the same number but another text.
+    view = numeric_view(raw).withColumns({c: F.col(c) + F.lit(0.0) for c in NUMERIC_COLUMNS})
     counts = value_counts(view, SOURCE_COLUMNS)
     per_col = counts.groupBy("column").agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)).alias("non_null_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("missing_count"),
         F.count(F.col("value")).alias("unique_count"),
     )
+    per_col = _every_column(per_col, SOURCE_COLUMNS, ["non_null_count", "missing_count", "unique_count"])
     return per_col.withColumn("_n", _row_count(raw))
 
 
@@ -110,7 +118,9 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 def missing_summary(raw: DataFrame) -> DataFrame:
     """Columns with missing values, most missing first (ties by name)."""
-    per_col = _column_counts(raw).filter(F.col("missing_count") > 0)
+    missing = [F.count_if(F.col(c).isNull()).alias(c) for c in SOURCE_COLUMNS]
+    counted = numeric_view(raw).agg(F.count(F.lit(1)).alias("_n"), *missing)
+    per_col = counted.unpivot(["_n"], SOURCE_COLUMNS, "column", "missing_count").filter(F.col("missing_count") > 0)
     # One row per column at most: the ranking window runs over a bounded table.
     w = Window.orderBy(F.col("missing_count").desc(), F.col("column").asc())
     return per_col.select(
@@ -214,7 +224,7 @@ def numeric_summary(raw: DataFrame) -> DataFrame:
     nums = numbers_long(raw)
     moments = _moments(nums)
     pct = quantiles_wide(nums, "column", "value", PERCENTILES, PERCENTILE_NAMES)
-    return moments.join(pct, "column", "left")
+    return _every_column(moments.join(pct, "column", "left"), NUMERIC_COLUMNS, ["count"])
 
 
 def describe_numeric(raw: DataFrame) -> DataFrame:
@@ -412,7 +422,7 @@ def category_counts(raw: DataFrame, k: int = 20, distinct_below: int = 200) -> D
     view = profiled_view(raw)
     counts = value_counts(view, CATEGORICAL_COLUMNS)
     small = (
-        counts.filter(F.col("value").isNotNull()).groupBy("column").agg(F.count(F.lit(1)).alias("_d"))
+        counts.groupBy("column").agg(F.count("value").alias("_d"))
         .filter(F.col("_d") < distinct_below).select("column")
     )
     # At most one row per column: a bounded broadcast.

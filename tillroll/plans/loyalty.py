@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,15 +72,16 @@ def approx_rfm_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared purchase with its customer's balance."""
     accrued = loyalty.accrue_points(_prepared(spark, data_dir), rate=0.1)
-    return loyalty.attach_balance(accrued, loyalty.point_balances(accrued))
+    # Stored, so that Spark shuffles both sides and can split a customer with very many purchases.
+    return loyalty.attach_balance(accrued, materialize(loyalty.point_balances(accrued)))
 
 
 def attach_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared purchase with its customer's balance, RFM measures, scores and segment."""
     prepared = _prepared(spark, data_dir)
     accrued = loyalty.accrue_points(prepared, rate=0.1)
-    with_balance = loyalty.attach_balance(accrued, loyalty.point_balances(accrued))
-    return loyalty.attach_rfm(with_balance, loyalty.rfm_quintiles(loyalty.rfm_measures(prepared)))
+    rfm = loyalty.rfm_quintiles(loyalty.rfm_measures(prepared))
+    return loyalty.attach_rfm(accrued, materialize(loyalty.point_balances(accrued).join(rfm, "customer_id", "full")))
 
 
 def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +125,7 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_loyalty(
     feed: DataFrame, out_dir: str, customer: str = "customer_id", date: str = "transaction_date",
-    amount: str = "amount", rate: float = 0.1, initial: float = 0.0,
+    amount: str = "amount", rate: float = 0.1, initial: float = 0.0, as_of: datetime.date | None = None,
 ) -> dict[str, str]:
     """Prepare the feed, accrue points, total balances, score RFM quintiles and export the results.
 
@@ -133,8 +135,10 @@ def run_loyalty(
     prepared = materialize(loyalty.prepare_feed(feed, customer, date, amount))
     accrued = loyalty.accrue_points(prepared, amount=amount, rate=rate)
     balances = materialize(loyalty.point_balances(accrued, customer=customer, initial=initial))
-    rfm = materialize(loyalty.rfm_quintiles(loyalty.rfm_measures(prepared, customer=customer, amount=amount), customer=customer))
-    enriched = loyalty.attach_rfm(loyalty.attach_balance(accrued, balances, customer), rfm, customer)
+    rfm = materialize(loyalty.rfm_quintiles(loyalty.rfm_measures(prepared, customer=customer, amount=amount, as_of=as_of), customer=customer))
+    # One stored row for each customer and one join, which Spark can split where a customer has very many purchases.
+    customers = materialize(balances.join(rfm, customer, "full"))
+    enriched = accrued.join(customers, customer, "left")
     outputs = {
         "enriched_purchases": enriched,
         "rfm": rfm,

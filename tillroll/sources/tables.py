@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tillroll.schema import ROW_ID, SOURCE_COLUMNS
 
 
+INPUT_PARTITIONS_CONF = "tillroll.input.partitions"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -22,16 +25,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread ``df`` on ``key`` when it arrives in fewer partitions than the cluster has cores.
+    """Hash-spread ``df`` on ``key`` over as many partitions as ``tillroll.input.partitions`` says, if it is set.
 
-    Cleaning is CPU-bound text work; a small file read as a handful of splits
-    would otherwise leave most cores idle.  Large inputs already arrive in
-    many splits and pass through untouched.
+    Cleaning is CPU-bound text work, and a table that arrives as one small file
+    would be read by one task.  Tables of many files need no such setting.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions), key) if partitions else df
 
 
 def read_landed(spark: SparkSession, data_dir: str, with_landed_at: bool = False) -> DataFrame:
