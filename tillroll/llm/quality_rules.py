@@ -43,6 +43,8 @@ CAPITALS = re.compile(rb"[A-Z]")
 SHARE = 0.75
 STEPS = 6
 LEAST_ROWS = 200
+#: At most so many languages and sources (about 500 bytes each) are broadcast.
+FEW = 20_000
 #: Rejects beyond this squared distance.  For normal data with seven features, fewer than one row in 10**10 are that far.
 CUTOFF = 64.0
 #: Distance bands for each doubling of the squared distance.
@@ -134,22 +136,32 @@ def _distance() -> Column:
     return sum((r * r for r in rows), F.lit(0.0))
 
 
-def robust_distances(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``_distance``, squared, from the robust centre of the row's ``_group``.  ``rows`` should be stored."""
-    start = rows.groupBy("_group").agg(*_moments())
+def robust_distances(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with ``_distance``, squared, from the robust centre of the row's group.
+
+    ``groups`` names the ``_group`` of each ``_lang`` and ``_source``.  Both
+    tables are read once for each step, so they should be stored.
+    """
+    few = groups.count() <= FEW
+
+    def beside(small: DataFrame) -> DataFrame:
+        # Sent to the rows, the groups leave a large one spread as it is; Spark splits it if there are too many groups for that.
+        return rows.join(F.broadcast(small) if few else small, ["_lang", "_source"])
+
+    start = beside(groups).groupBy("_group").agg(*_moments())
     fitted = materialize(_fitted(start))
     band = F.floor(F.log2(F.col("_distance") + F.lit(2.0**-20)) * BANDS)
     sums = [c for c in start.columns if c != "_group"]
     nearer = Window.partitionBy("_group").orderBy("_band").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("_group")
     for _ in range(STEPS):
-        measured = rows.join(fitted, "_group").withColumn("_distance", _distance())
+        measured = beside(groups.join(fitted, "_group")).withColumn("_distance", _distance())
         bands = measured.groupBy("_group", band.alias("_band")).agg(*_moments())
         summed = bands.select("_group", "_band", F.sum("n").over(whole).alias("_all"), *[F.sum(c).over(nearer).alias(c) for c in sums])
         enough = summed.filter(F.col("n") >= SHARE * F.col("_all"))
-        first = enough.groupBy("_group").agg(*[F.min_by(c, "_band").alias(c) for c in sums])
-        fitted = materialize(_fitted(first))
-    return rows.join(fitted, "_group").withColumn("_distance", _distance()).drop("centre", "white")
+        first = enough.groupBy("_group").agg(F.min_by(F.struct(*sums), "_band").alias("_first"))
+        fitted = materialize(_fitted(first.select("_group", "_first.*")))
+    return beside(groups.join(fitted, "_group")).withColumn("_distance", _distance()).drop("centre", "white")
 
 
 def judge(docs: DataFrame, text: Column, lang: Column, source: Column, carry: list[Column]) -> DataFrame:
@@ -172,8 +184,7 @@ def judge(docs: DataFrame, text: Column, lang: Column, source: Column, carry: li
         F.col("_in_lang") >= LEAST_ROWS, F.to_json(F.struct("_lang"))
     )
     groups = materialize(by_lang.select("_lang", "_source", F.coalesce(group, F.lit("all")).alias("_group")))
-    grouped = fair.join(groups, ["_lang", "_source"])
-    apart = robust_distances(grouped)
+    apart = robust_distances(fair, groups)
     some = fair.count() >= LEAST_ROWS
     kept = (F.col("_distance") <= CUTOFF) if some else F.lit(True)
     columns = [c for c in rows.columns if c not in ("_lang", "_source", *FEATURES)]
