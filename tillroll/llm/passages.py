@@ -5,6 +5,9 @@ depends on the last 16 bytes alone, so after an insertion the cuts fall in place
 again, and a shared passage is cut the same way in every document.  Chunks whose
 digest occurs in several documents are repeats; neighbouring ones join up to
 passages, and the first document that has a chunk may keep it.
+
+A word said over and over has the same few hash values all along, perhaps none of
+that form.  There the lowest of them cuts, so such runs too are cut alike.
 """
 
 from __future__ import annotations
@@ -25,11 +28,22 @@ GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256, "uint16")
 #: One place in 32 is a cut.
 CUT_BITS = 5
 CLOSEST = 8
+#: Hash values looked back at for one that returns, as a power of two, and the least size of a chunk that ends there.
+LOOK_BACK = 5
+LEAST_RETURN = 32
 #: Words in whole chunks that make a passage.  Its ends lie in chunks that also hold other text, about
 #: fifteen words together, so passages of fifty words and more are far above this.
 LEAST_WORDS = 12
 
 
+def _returns(rolled: np.ndarray) -> np.ndarray:
+    """Places whose hash is the lowest of the values just before it, once more."""
+    lowest = rolled
+    for step in range(LOOK_BACK):
+        lowest = np.minimum(lowest[: -(1 << step)], lowest[1 << step :])
+    return np.flatnonzero(rolled[1 << LOOK_BACK :] == lowest[:-1]) + (1 << LOOK_BACK) + 1
+
+
 def cuts(text: bytes) -> np.ndarray:
     """Where the chunks of ``text`` end."""
     rolled = GEAR[np.frombuffer(text, "uint8")]
@@ -40,6 +54,14 @@ def cuts(text: bytes) -> np.ndarray:
     # Of cuts close together the first stays; that, too, depends on nearby bytes alone.
     if len(found):
         found = found[np.diff(found, prepend=-CLOSEST) >= CLOSEST]
+    returning = _returns(rolled)
+    if len(returning):
+        firm, kept, last = set(found.tolist()), [], 0
+        for at in np.union1d(found, returning).tolist():
+            if at in firm or at - last >= LEAST_RETURN:
+                kept.append(at)
+                last = at
+        found = np.array(kept, "int64")
     return found if len(found) and found[-1] == len(text) else np.append(found, len(text))
 
 
