@@ -346,9 +346,15 @@ def test_csv_reader_row_ids_types_and_encoding(spark, tmp_path):
     text = 'Transaction_ID,Name,Amount,Time\n1001.0," Zoë ""Z"", Jr",12.5,8:42:04\n1002,NA,,9:00:00\n1003,Bo,-3,\n'
     path = tmp_path / "export.csv"
     path.write_bytes(text.encode("latin-1"))
+    folder = tmp_path / "mixed"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(text.encode("latin-1"))
+    (folder / "b.csv").write_bytes(text.replace("Bo", "Łucja").encode("utf-8"))
     from tillroll.sources import csv as csv_source
 
-    assert csv_source.detect_path_encoding(spark, str(path)) == "ISO-8859-1"
+    assert {r.encoding for r in csv_source.file_encodings(spark, str(path)).collect()} == {"ISO-8859-1"}
+    mixed = csv_source.read_any_encoding(spark, str(folder)).orderBy("row_id").collect()
+    assert [r.Name for r in mixed] == [' Zoë "Z", Jr', None, "Bo", ' Zoë "Z", Jr', None, "Łucja"]
     rows = csv_source.read_any_encoding(spark, str(path)).orderBy("row_id").collect()
     assert [r.row_id for r in rows] == [1, 2, 3]
     assert rows[0].Name == ' Zoë "Z", Jr' and rows[1].Name is None
@@ -394,3 +400,18 @@ def test_value_distribution_small_code_lists(spark):
     assert "Gender" in cols and "Name" not in cols
     male = [r for r in out if r.column == "Gender" and r.value == "Male"][0]
     assert (male["rank"], male["count"], male.more_values) == (1, 10, 0)
+
+
+def test_cells_that_fail_their_columns_kind(spark):
+    # Made-up dates, one number with a letter in it and one control character.
+    odd = {1: {"Date": "abc123"}, 2: {"Amount": "12x", "Time": "25:61:00"}, 3: {"Date": "abc123"}, 4: {"Payment_Method": "Ca\x07sh"}}
+    raw = landed(spark, [{"row_id": i, **odd.get(i, {})} for i in range(1, 11)])
+    rows = {r.row_id: r.failed_columns for r in profiling.unparsable_rows(raw).collect()}
+    wanted = {"Date", "Time", "Amount", "Payment_Method"}
+    assert {i: [c for c in rows.get(i, []) if c in wanted] for i in range(1, 11)} == {
+        i: [c for c in SOURCE_COLUMNS if c in odd.get(i, {})] for i in range(1, 11)
+    }
+    report = {r.column: r for r in profiling.unparsable_report(raw).collect()}
+    assert (report["Date"].unparsable_count, report["Date"].sample_unparsable_values) == (2, "abc123")
+    assert (report["Amount"].unparsable_pct, report["Amount"].sample_unparsable_values) == (10.0, "12x")
+    assert all(r.unparsable_count == sum(c in failed for failed in rows.values()) for c, r in report.items())

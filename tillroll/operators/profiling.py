@@ -21,7 +21,6 @@ from tillroll.functions.dates import DATE_CUE
 from tillroll.functions.numbers import is_plain_number
 from tillroll.operators.cleaning import numeric_view, profiled_view
 from tillroll.operators.ordering import quantiles_wide
-from tillroll.session import materialize
 from tillroll.schema import (
     CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, ROW_ID, SOURCE_COLUMNS, TEMPORAL_COLUMNS,
 )
@@ -544,49 +543,55 @@ def detect_types(raw: DataFrame, numeric: float = 0.5, date: float = 0.08) -> Da
     return wide.select(F.explode(F.array(*items)).alias("t")).select("t.*")
 
 
-def _failing_cells(raw: DataFrame, numeric: float = 0.5, date: float = 0.08) -> tuple[DataFrame, list]:
-    """(row_id, column, value) for every non-null cell failing its column's detected kind.
-
-    The detected kinds are one row of 30 labels and counts, fetched first.
-    Cells are unpivoted and tested with one expression whose test depends on
-    the column's kind, so a single date parser serves every date-like column.
-    Also returns (column, kind, non-null count) for every column.
-    """
+def _column_kinds(raw: DataFrame, numeric: float = 0.5, date: float = 0.08) -> list[tuple[str, str, int]]:
+    """(column, detected kind, non-null count) of every column: one row of figures, fetched first."""
     figures = _type_figures(raw, numeric, date).first()
-    kinds = [(c, figures[f"t{i}"], figures[f"n{i}"]) for i, c in enumerate(SOURCE_COLUMNS)]
-    kind_of = F.create_map(*[x for c, k, _ in kinds for x in (F.lit(c), F.lit(k))])
-    long = _long(profiled_view(raw), SOURCE_COLUMNS, key=ROW_ID).filter(F.col("value").isNotNull())
-    kind = kind_of[F.col("column")]
+    return [(c, figures[f"t{i}"], figures[f"n{i}"]) for i, c in enumerate(SOURCE_COLUMNS)]
+
+
+def _typed_cells(raw: DataFrame, kinds: list[tuple[str, str, int]]) -> tuple[DataFrame, Column]:
+    """(row_id, column, value) of every non-null cell, and the kind of its column."""
+    kind = F.create_map(*[F.lit(x) for c, k, _ in kinds for x in (c, k)])[F.col("column")]
+    return _long(profiled_view(raw), SOURCE_COLUMNS, key=ROW_ID).filter(F.col("value").isNotNull()), kind
+
+
+def _suspect(kind: Column) -> Column:
+    """Whether a cell fails its column's kind; true for all date-like cells, which need parsing."""
     v = F.col("value")
-    fail = (
+    return (
         F.when(kind == "numeric-like", ~_is_number(v))
-        .when((kind == "date-like") & (F.col("column") == "Time"), parse_time(v).isNull())
-        .when(kind == "date-like", parse_date(v).isNull())
         .when(kind.isin("text", "text-with-control-chars"), has_control_char(v))
-        .otherwise(F.lit(False))
+        .otherwise(kind == "date-like")
     )
-    return long.filter(fail), kinds
+
+
+def _is_temporal() -> Column:
+    """Whether a cell reads as a date, or as a time in the Time column."""
+    v = F.col("value")
+    return F.when(F.col("column") == "Time", parse_time(v).isNotNull()).otherwise(parse_date(v).isNotNull())
 
 
 def unparsable_report(raw: DataFrame, samples: int = 10) -> DataFrame:
     """Per column: failing cells under the detected type, their share and the first distinct failures.
 
-    The failing cells are gathered in one pass and checkpointed (they are
-    few); counts and samples are read from them.
+    Equal cells are counted together before any date is parsed, so the parser
+    sees each distinct value once.  Counts and samples each read the table;
+    nothing is stored in between.
     """
-    spark = raw.sparkSession
-    failing, kinds = _failing_cells(raw)
-    failing = materialize(failing)
-    counts = failing.groupBy("column").agg(F.count(F.lit(1)).alias("unparsable_count"))
-    firsts = failing.groupBy("column", "value").agg(F.min(ROW_ID).alias("_first"))
+    kinds = _column_kinds(raw)
+    long, kind = _typed_cells(raw, kinds)
+    cells = long.filter(_suspect(kind)).groupBy("column", "value")
+    values = cells.agg(F.count(F.lit(1)).alias("_n"), F.min(ROW_ID).alias("_first"))
+    failing = values.filter((kind != "date-like") | ~_is_temporal())
+    counts = failing.groupBy("column").agg(F.sum("_n").alias("unparsable_count"))
     w = Window.partitionBy("column").orderBy("_first")
-    top = firsts.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= samples)
+    top = failing.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= samples)
     sample = top.groupBy("column").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("_first", "value"))), lambda s: s["value"]), " | "
         ).alias("sample_unparsable_values")
     )
-    types = spark.createDataFrame(kinds, "column string, detected_type string, non_null_count bigint")
+    types = raw.sparkSession.createDataFrame(kinds, "column string, detected_type string, non_null_count bigint")
     n = _row_count(raw)
     out = (
         types.join(counts, "column", "left")
@@ -606,9 +611,12 @@ def unparsable_report(raw: DataFrame, samples: int = 10) -> DataFrame:
 def unparsable_rows(raw: DataFrame) -> DataFrame:
     """Rows with at least one failing cell, and the failing columns in schema order.
 
-    Each row gathers at most 30 column names, so the per-row list is bounded.
+    Cells are judged one to a row, so one compiled date parser serves all
+    columns; judging them inside an array took four times as long.  Each row
+    gathers at most 30 column names.
     """
-    failing, _ = _failing_cells(raw)
+    long, kind = _typed_cells(raw, _column_kinds(raw))
+    failing = long.filter(_suspect(kind) & ((kind != "date-like") | ~_is_temporal()))
     order = F.array_position(F.array(*[F.lit(c) for c in SOURCE_COLUMNS]), F.col("column"))
     per_row = failing.groupBy(ROW_ID).agg(F.array_sort(F.collect_list(F.struct(order.alias("i"), F.col("column")))).alias("_c"))
     return per_row.select(ROW_ID, F.transform("_c", lambda s: s["column"]).alias("failed_columns"))

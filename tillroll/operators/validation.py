@@ -211,23 +211,14 @@ def audit_issues(raw: DataFrame) -> DataFrame:
     Date or Time), 'Duplicate' (every copy), 'Negative <col>', 'Zero <col>',
     'Empty <col>'.
     """
-    view = read_nulls(raw)
-    grouped = with_copy_groups(view, SOURCE_COLUMNS)
-    raw_cols = raw.select(ROW_ID, *[F.col(c).alias("_raw_" + c) for c in SOURCE_COLUMNS])
-    df = grouped.select(ROW_ID, "_copies").join(raw_cols, ROW_ID)
-
-    def r(c: str) -> Column:
-        return F.col("_raw_" + c)
-
-    date_parsed = parse_date(read_null(r("Date")))
-    time_parsed = parse_time(read_null(r("Time")))
-    df = df.withColumn("Date_parsed", date_parsed).withColumn("Time_parsed", time_parsed)
+    df = with_copy_groups(read_nulls(raw), SOURCE_COLUMNS)
+    df = df.withColumn("Date_parsed", parse_date(F.col("Date"))).withColumn("Time_parsed", parse_time(F.col("Time")))
     missing = F.col("Date_parsed").isNull() | F.col("Time_parsed").isNull()
     for c in SOURCE_COLUMNS:
-        missing = missing | is_read_null(r(c))
-    negatives = [F.when(to_number(r(c)) < 0, F.lit(f"Negative {c}")) for c in NUMERIC_COLUMNS]
-    zeros = [F.when(clean_numeric(read_null(r(c))) == 0, F.lit(f"Zero {c}")) for c in NONZERO_COLUMNS]
-    blanks = [F.when(~is_read_null(r(c)) & is_blank(r(c)), F.lit(f"Empty {c}")) for c in CATEGORICAL_COLUMNS]
+        missing = missing | F.col(c).isNull()
+    negatives = [F.when(to_number(F.col(c)) < 0, F.lit(f"Negative {c}")) for c in NUMERIC_COLUMNS]
+    zeros = [F.when(clean_numeric(F.col(c)) == 0, F.lit(f"Zero {c}")) for c in NONZERO_COLUMNS]
+    blanks = [F.when(is_blank(F.col(c)), F.lit(f"Empty {c}")) for c in CATEGORICAL_COLUMNS]
     # Each kind's messages are built once; the issue list and the counts reuse them.
     kinds = df.select(
         ROW_ID, "Date_parsed", "Time_parsed",

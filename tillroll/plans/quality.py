@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import profile_null
-from tillroll.operators import cleaning, ordering, validation
+from tillroll.operators import cleaning, validation
 from tillroll.schema import ROW_ID, SOURCE_COLUMNS
 from tillroll.session import materialize, output_root
 from tillroll.sources import csv as csv_source
@@ -158,10 +158,9 @@ def run_cleaning(raw: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def run_cleaning_csv(spark: SparkSession, src: str, out_dir: str) -> dict[str, str]:
-    """The cleaning job straight from headered CSV exports: encoding decided per path, rows numbered
+    """The cleaning job straight from headered CSV exports: encoding decided per file, rows numbered
     in file order, every column read as text, then cleaned, validated and stored under ``out_dir``."""
-    encoding = csv_source.detect_path_encoding(spark, src)
-    text = ordering.with_row_id(csv_source.read_csv_text(spark, src, encoding), ROW_ID)
+    text = csv_source.read_rows(spark, src, row_id=ROW_ID)
     raw = text.select(ROW_ID, *[F.col(c).cast("string").alias(c) for c in SOURCE_COLUMNS])
     return run_cleaning(raw, out_dir)
 
