@@ -126,11 +126,13 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_loyalty(
     feed: DataFrame, out_dir: str, customer: str = "customer_id", date: str = "transaction_date",
     amount: str = "amount", rate: float = 0.1, initial: float = 0.0, as_of: datetime.date | None = None,
+    csv: bool = False,
 ) -> dict[str, str]:
     """Prepare the feed, accrue points, total balances, score RFM quintiles and export the results.
 
     Exports: enriched purchases (points, balance, RFM), the RFM table, the
-    balance table, the programme report and the preparation counts.
+    balance table, the programme report and the preparation counts.  With
+    ``csv`` the enriched purchases are also exported as CSV.
     """
     prepared = materialize(loyalty.prepare_feed(feed, customer, date, amount))
     accrued = loyalty.accrue_points(prepared, amount=amount, rate=rate)
@@ -150,6 +152,9 @@ def run_loyalty(
     for name, df in outputs.items():
         paths[name] = os.path.join(out_dir, name)
         sinks.write_table(df, paths[name])
+    if csv:
+        paths["enriched_csv"] = os.path.join(out_dir, "enriched_purchases_csv")
+        sinks.write_csv_report(sinks.read_back(feed.sparkSession, paths["enriched_purchases"]), paths["enriched_csv"])
     return paths
 
 

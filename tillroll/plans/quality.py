@@ -139,9 +139,11 @@ def good_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.good_rows(_raw(spark, data_dir))
 
 
-def run_cleaning(raw: DataFrame, out_dir: str) -> dict[str, str]:
+def run_cleaning(raw: DataFrame, out_dir: str, csv: bool = False) -> dict[str, str]:
     """Clean, validate and split ``raw``; store clean rows, quarantine and rule counts under ``out_dir``.
 
+    With ``csv`` the clean rows and the quarantine are also exported as CSV.
+
     The validated rows are checkpointed once, so the three outputs come from
     one computation and a lost executor re-reads stored partitions.
     """
@@ -154,15 +156,19 @@ def run_cleaning(raw: DataFrame, out_dir: str) -> dict[str, str]:
     }
     sinks.write_split(good, bad, paths["clean"], paths["quarantine"])
     sinks.write_table(validation.validation_metrics(validated), paths["metrics"], partitions=1)
+    if csv:
+        for name in ("clean", "quarantine"):
+            paths[f"{name}_csv"] = f"{paths[name]}_csv"
+            sinks.write_csv_report(sinks.read_back(raw.sparkSession, paths[name]), paths[f"{name}_csv"])
     return paths
 
 
-def run_cleaning_csv(spark: SparkSession, src: str, out_dir: str) -> dict[str, str]:
+def run_cleaning_csv(spark: SparkSession, src: str, out_dir: str, csv: bool = False) -> dict[str, str]:
     """The cleaning job straight from headered CSV exports: encoding decided per file, rows numbered
     in file order, every column read as text, then cleaned, validated and stored under ``out_dir``."""
     text = csv_source.read_rows(spark, src, row_id=ROW_ID)
     raw = text.select(ROW_ID, *[F.col(c).cast("string").alias(c) for c in SOURCE_COLUMNS])
-    return run_cleaning(raw, out_dir)
+    return run_cleaning(raw, out_dir, csv)
 
 
 def clean_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

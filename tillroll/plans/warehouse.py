@@ -145,6 +145,22 @@ def load_keyed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_counts(spark, paths)
 
 
+def preview_stored(spark: SparkSession, paths: dict[str, str], k: int = 5) -> DataFrame:
+    """The first ``k`` rows of each stored keyed table by its key, each row as one JSON text with its nulls."""
+    out = None
+    for name, path in paths.items():
+        rows = sinks.preview_table(spark, path, warehouse.PRIMARY_KEYS[name], k)
+        one = rows.select(F.lit(name).alias("table_name"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def preview_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the keyed warehouse and show the first five rows of every stored table."""
+    root = os.path.join(output_root(spark), "warehouse_preview")
+    return preview_stored(spark, run_keyed_load(_good(spark, data_dir), root, INGESTED_AT))
+
+
 def run_flat_load(good: DataFrame, root: str) -> dict[str, str]:
     """Store the five flat tables (no keys checked, repeats kept)."""
     good = materialize(good)

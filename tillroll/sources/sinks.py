@@ -39,16 +39,17 @@ def write_split(good: DataFrame, bad: DataFrame, good_path: str, bad_path: str)
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:
-    """Export a report as headered CSV, keeping outer spaces and quoting as needed."""
+    """Export a table as headered CSV: outer spaces kept, quotes doubled inside quoted fields."""
     (
         df.write.mode("overwrite")
         .option("header", "true")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
 
-def preview_table(spark: SparkSession, path: str, order: str, k: int = 5) -> DataFrame:
+def preview_table(spark: SparkSession, path: str, order: list[str], k: int = 5) -> DataFrame:
     """The first ``k`` rows of a stored table by ``order``."""
-    return spark.read.parquet(path).orderBy(order).limit(k)
+    return spark.read.parquet(path).orderBy(*order).limit(k)
