@@ -94,8 +94,10 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, least_words:
     """(doc_id, start, size, words, kept): each passage that a document shares with another.
 
     ``start`` and ``size`` count bytes of the UTF-8 text.  ``kept`` is true where
-    this document is the one that may keep the whole passage.  Rows repeated in id
-    and text count as one document.  Null and empty texts have no passages.
+    this document is the one that keeps the text.  A passage whose parts stay in
+    different documents is given in parts, so each part stays in one of them.  Rows
+    repeated in id and text count as one document.  Null and empty texts have no
+    passages.
     """
     row = F.xxhash64(id_col, text_col)
     cut = chunks(docs, row, F.col(text_col))
@@ -103,11 +105,11 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, least_words:
     shared = materialize(seen.filter("_first != _last").select("digest", "_first"))
     place = Window.partitionBy("row").orderBy("nth")
     hits = cut.join(shared, "digest").dropDuplicates(["row", "nth"])
-    runs = hits.withColumn("_run", F.col("nth") - F.row_number().over(place)).groupBy("row", "_run").agg(
-        F.min("start").alias("start"),
-        F.sum("size").alias("size"),
-        F.sum("words").alias("words"),
-        F.min(F.col("_first") == F.col("row")).alias("kept"),
+    runs = hits.select("*", (F.col("nth") - F.row_number().over(place)).alias("_run"), (F.col("_first") == F.col("row")).alias("kept"))
+    long = runs.withColumn("_words", F.sum("words").over(Window.partitionBy("row", "_run"))).filter(F.col("_words") >= least_words)
+    alike = Window.partitionBy("row", "_run", "kept").orderBy("nth")
+    parts = long.withColumn("_part", F.col("nth") - F.row_number().over(alike)).groupBy("row", "_run", "kept", "_part").agg(
+        F.min("start").alias("start"), F.sum("size").alias("size"), F.sum("words").alias("words")
     )
     ids = docs.select(row.alias("row"), F.col(id_col).alias("doc_id")).distinct()
-    return runs.filter(F.col("words") >= least_words).join(ids, "row").select("doc_id", "start", "size", "words", "kept")
+    return parts.join(ids, "row").select("doc_id", "start", "size", "words", "kept")
