@@ -2,9 +2,10 @@
 
 A gear hash rolls over each text and cuts wherever it has a certain form.  That
 depends on the last 16 bytes alone, so after an insertion the cuts fall in place
-again, and a shared passage is cut the same way in every document.  Chunks whose
-digest occurs in several documents are repeats; neighbouring ones join up to
-passages, and the first document that has a chunk may keep it.
+again, and a shared passage is cut the same way in every document.  From each cut
+a stretch of a few chunks begins, long enough that common phrases alone do not fill
+it.  Stretches whose digest occurs in several documents are repeats; those that
+touch join up to passages, and the first document that has a stretch keeps it.
 
 A word said over and over has the same few hash values all along, perhaps none of
 that form.  There the lowest of them cuts, so such runs too are cut alike.
@@ -31,7 +32,7 @@ CLOSEST = 8
 #: Hash values looked back at for one that returns, as a power of two, and the least size of a chunk that ends there.
 LOOK_BACK = 5
 LEAST_RETURN = 32
-#: Words in whole chunks that make a passage.  Its ends lie in chunks that also hold other text, about
+#: Words in whole neighbouring chunks that two documents share at least.  Its ends lie in chunks that also hold other text, about
 #: fifteen words together, so passages of fifty words and more are far above this.
 LEAST_WORDS = 12
 
@@ -65,9 +66,22 @@ def cuts(text: bytes) -> np.ndarray:
     return found if len(found) and found[-1] == len(text) else np.append(found, len(text))
 
 
-def chunks(docs: DataFrame, row: Column, text: Column) -> DataFrame:
-    """(digest, row, nth, start, size, words) for each chunk of every whole text; positions count bytes."""
-    schema = "digest bigint, row bigint, nth int, start int, size int, words int"
+def _stretches(text: bytes, least_words: int) -> list[np.ndarray]:
+    """Digest, start, size, words before and words of each stretch: from a cut to the first one ``least_words`` further on."""
+    ends = cuts(text)
+    edges = np.concatenate([[0], ends])
+    words = np.concatenate([[0], np.cumsum(np.frombuffer(text, "uint8") <= 32)])[edges]
+    last = np.searchsorted(words, words[:-1] + least_words)
+    last = last[last < len(edges)]
+    starts, stops = edges[: len(last)], edges[last]
+    digests = np.array([xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), stops.tolist())], "uint64")
+    return [digests.view("int64"), starts, stops - starts, words[: len(last)], words[last] - words[: len(last)]]
+
+
+def stretches(docs: DataFrame, row: Column, text: Column, least_words: int) -> DataFrame:
+    """(digest, row, start, size, before, words) for each stretch of every whole text; positions count bytes."""
+    schema = "digest bigint, row bigint, start int, size int, before int, words int"
+    names = ["digest", "row", "start", "size", "before", "words"]
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,17 +89,12 @@ def chunks(docs: DataFrame, row: Column, text: Column) -> DataFrame:
             for first, texts in in_portions(batch.column(1)):
                 parts = []
                 for row, text in zip(batch.column(0).slice(first).to_pylist(), texts):
-                    if not text:
-                        continue
-                    ends = cuts(text)
-                    starts = np.concatenate([[0], ends[:-1]])
-                    digests = [xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-                    blank = np.concatenate([[0], np.cumsum(np.frombuffer(text, "uint8") <= 32)])
-                    words = blank[ends] - blank[starts]
-                    parts.append((np.array(digests, "uint64").view("int64"), np.full(len(ends), row), np.arange(len(ends)), starts, ends - starts, words))
+                    if text:
+                        digests, *places = _stretches(text, least_words)
+                        parts.append((digests, np.full(len(digests), row), *places))
                 if parts:
                     columns = [pa.array(np.concatenate(c), k) for c, k in zip(zip(*parts), kinds)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["digest", "row", "nth", "start", "size", "words"])
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return map_arrow(docs.select(row.alias("row"), text.alias("text")), cut, schema)
 
@@ -95,21 +104,27 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, least_words:
 
     ``start`` and ``size`` count bytes of the UTF-8 text.  ``kept`` is true where
     this document is the one that keeps the text.  A passage whose parts stay in
-    different documents is given in parts, so each part stays in one of them.  Rows
-    repeated in id and text count as one document.  Null and empty texts have no
-    passages.
+    different documents is given in parts.  No text is lost when all places that
+    are not kept are removed.  Rows repeated in id and text count as one document.
+    Null and empty texts have no passages.
     """
     row = F.xxhash64(id_col, text_col)
-    cut = chunks(docs, row, F.col(text_col))
+    cut = stretches(docs, row, F.col(text_col), least_words)
     seen = cut.groupBy("digest").agg(F.min("row").alias("_first"), F.max("row").alias("_last"))
     shared = materialize(seen.filter("_first != _last").select("digest", "_first"))
-    place = Window.partitionBy("row").orderBy("nth")
-    hits = cut.join(shared, "digest").dropDuplicates(["row", "nth"])
-    runs = hits.select("*", (F.col("nth") - F.row_number().over(place)).alias("_run"), (F.col("_first") == F.col("row")).alias("kept"))
-    long = runs.withColumn("_words", F.sum("words").over(Window.partitionBy("row", "_run"))).filter(F.col("_words") >= least_words)
-    alike = Window.partitionBy("row", "_run", "kept").orderBy("nth")
-    parts = long.withColumn("_part", F.col("nth") - F.row_number().over(alike)).groupBy("row", "_run", "kept", "_part").agg(
-        F.min("start").alias("start"), F.sum("size").alias("size"), F.sum("words").alias("words")
+    hits = cut.join(shared, "digest").dropDuplicates(["row", "start"])
+    # A stretch overlaps the next ones; each place goes by the last stretch that begins at or before it.
+    place = Window.partitionBy("row").orderBy("start")
+    until = lambda start, size: F.least(F.col(start) + F.col(size), F.lead(start).over(place))
+    tiles = hits.select(
+        "row", "start", until("start", "size").alias("_end"), "before", until("before", "words").alias("_after"), (F.col("_first") == F.col("row")).alias("kept")
+    )
+    joined = (F.lag("_end").over(place) == F.col("start")) & (F.lag("kept").over(place) == F.col("kept"))
+    numbered = tiles.withColumn("_new", F.when(joined, 0).otherwise(1)).withColumn("_part", F.sum("_new").over(place))
+    parts = numbered.groupBy("row", "_part", "kept").agg(
+        F.min("start").alias("start"),
+        (F.max("_end") - F.min("start")).alias("size"),
+        (F.max("_after") - F.min("before")).alias("words"),
     )
     ids = docs.select(row.alias("row"), F.col(id_col).alias("doc_id")).distinct()
-    return parts.join(ids, "row").select("doc_id", "start", "size", "words", "kept")
+    return parts.join(ids, "row").select("doc_id", "start", F.col("size").cast("bigint"), F.col("words").cast("bigint"), "kept")
