@@ -184,7 +184,8 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = CAPACITY
     """``pieces`` with ``sequence_id`` and ``offset``: where each goes, so that no sequence exceeds ``capacity``.
 
     ``pieces`` is read twice, so it should be stored.  Lengths are from 1 to
-    ``capacity``.  Long pieces come first, so short ones fill what they leave.
+    ``capacity``.  They come in the order of their hashes, so short ones arrive all
+    along and fill what long ones leave while that is still open.
     The number of tasks follows the total length: each has thousands of sequences
     to fill, and at most its last few stay part empty.
     """
@@ -201,7 +202,7 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = CAPACITY
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in schema])
 
     spread = F.xxhash64(*pieces.columns)
-    dealt = pieces.repartition(tasks, spread).sortWithinPartitions(F.col(length_col).desc(), spread)
+    dealt = pieces.repartition(tasks, spread).sortWithinPartitions(spread)
     return map_arrow(dealt, fill, schema)
 
 
