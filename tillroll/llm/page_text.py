@@ -29,6 +29,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Their content is text without tags.
 RAW = frozenset("script style textarea title".split())
 NOT_SHOWN = frozenset("head script style title template noscript datalist iframe object".split())
+#: Any other start tag ends an open head.
+IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
 #: Blocks with space around them.
 SPACED = frozenset("article blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre section table ul".split())
 BLOCKS = SPACED | frozenset(
@@ -144,7 +146,19 @@ class Page:
             if self.open[depth].tag in scope:
                 return
 
+    def write(self, text: str) -> None:
+        """Add text as it stands in the page."""
+        if self.open[-1].tag == "head" and unescape(text).strip(" \t\n\r\f"):
+            self._close()
+        if not self.open[-1].hidden:
+            self.open[-1].write(unescape(text))
+
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head":
+            if tag in ("head", "html"):
+                return
+            if tag not in IN_HEAD:
+                self._close()
         if tag in ENDS:
             self._close_to(*ENDS[tag])
         elif tag in BLOCKS:
@@ -179,8 +193,8 @@ def render(html: str) -> str:
     """The visible text of a page; broken markup is read as far as it makes sense."""
     page, at = Page(), 0
     while found := TAG.search(html, at):
-        if found.start() > at and not page.open[-1].hidden:
-            page.open[-1].write(unescape(html[at : found.start()]))
+        if found.start() > at:
+            page.write(html[at : found.start()])
         at = found.end()
         tag = (found[2] or "").lower()
         if found[1]:
@@ -189,12 +203,10 @@ def render(html: str) -> str:
             page.start(tag, found[3])
             if tag in RAW:
                 close = re.compile(f"</{tag}[^>]*>|\\Z", re.I).search(html, at)
-                if not page.open[-1].hidden:
-                    page.open[-1].write(unescape(html[at : close.start()]))
+                page.write(html[at : close.start()])
                 page.end(tag)
                 at = close.end()
-    if not page.open[-1].hidden:
-        page.open[-1].write(unescape(html[at:]))
+    page.write(html[at:])
     return page.finish()
 
 
