@@ -21,7 +21,10 @@ from tillroll.llm.packing import in_portions
 from tillroll.llm.workers import map_arrow
 
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|[!?/][^>]*+>)""", re.S)
-UNSEEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+#: Attributes without these words hide nothing.
+MAY_HIDE = re.compile("hidden|none", re.I)
+UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 #: White space that is not yet a single space.
 BLANK = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 
@@ -52,6 +55,17 @@ ENDS = {
 }
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element with these attributes is hidden, by the attribute of that name or by its style."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        # Of attributes with the same name the first counts.
+        values.setdefault(name.lower(), "".join(value))
+    return "hidden" in values or bool(UNSEEN.search(unescape(values.get("style", ""))))
+
+
 class Box:
     """An open element.  Inline elements write into the ``block`` around them."""
 
@@ -168,7 +182,7 @@ class Page:
         elif tag not in VOID:
             if tag == "body":
                 self._close_to({"head"}, set())
-            hidden = tag in NOT_SHOWN or bool(attributes and UNSEEN.search(attributes))
+            hidden = tag in NOT_SHOWN or _hides(attributes)
             if tag in BLOCKS:
                 self.open[-1].block.end_line()
             elif hidden or tag in RAW or tag in self.inline:
