@@ -3,7 +3,8 @@
 Each document becomes a short vector of transformed text statistics.  For every
 language and source, the minimum-covariance-determinant estimate finds the centre
 and spread of the tightest three quarters of the documents, which the junk among
-the rest cannot shift.  Documents too far from the centre, by Mahalanobis distance,
+the rest cannot shift.  A small source is held against its whole language, or against
+all documents.  Documents too far from the centre, by Mahalanobis distance,
 are rejected.
 
 The estimate is found by concentration steps over all rows.  One step measures
@@ -136,26 +137,27 @@ def _distance() -> Column:
     return sum((r * r for r in rows), F.lit(0.0))
 
 
-def robust_distances(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def robust_distances(rows: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
     """``rows`` with ``_distance``, squared, from the robust centre of the row's group.
 
-    ``groups`` names the ``_group`` of each ``_lang`` and ``_source``.  Both
-    tables are read once for each step, so they should be stored.
+    ``groups`` names the ``_group`` by which each ``_lang`` and ``_source`` is
+    judged, and ``members`` every ``_group`` whose centre its rows help to find.
+    All tables are read once for each step, so they should be stored.
     """
-    few = groups.count() <= FEW
+    few = members.count() <= FEW
 
     def beside(small: DataFrame) -> DataFrame:
         # Sent to the rows, the groups leave a large one spread as it is; Spark splits it if there are too many groups for that.
         return rows.join(F.broadcast(small) if few else small, ["_lang", "_source"])
 
-    start = beside(groups).groupBy("_group").agg(*_moments())
+    start = beside(members).groupBy("_group").agg(*_moments())
     fitted = materialize(_fitted(start))
     band = F.floor(F.log2(F.col("_distance") + F.lit(2.0**-20)) * BANDS)
     sums = [c for c in start.columns if c != "_group"]
     nearer = Window.partitionBy("_group").orderBy("_band").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("_group")
     for _ in range(STEPS):
-        measured = beside(groups.join(fitted, "_group")).withColumn("_distance", _distance())
+        measured = beside(members.join(fitted, "_group")).withColumn("_distance", _distance())
         bands = measured.groupBy("_group", band.alias("_band")).agg(*_moments())
         summed = bands.select("_group", "_band", F.sum("n").over(whole).alias("_all"), *[F.sum(c).over(nearer).alias(c) for c in sums])
         enough = summed.filter(F.col("n") >= SHARE * F.col("_all"))
@@ -180,11 +182,13 @@ def judge(docs: DataFrame, text: Column, lang: Column, source: Column, carry: li
     fair = rows.filter(~failed)
     cubes = fair.groupBy("_lang", "_source").count()
     by_lang = cubes.select("*", F.sum("count").over(Window.partitionBy("_lang")).alias("_in_lang"))
-    group = F.when(F.col("count") >= LEAST_ROWS, F.to_json(F.struct("_lang", "_source"))).when(
-        F.col("_in_lang") >= LEAST_ROWS, F.to_json(F.struct("_lang"))
-    )
-    groups = materialize(by_lang.select("_lang", "_source", F.coalesce(group, F.lit("all")).alias("_group")))
-    apart = robust_distances(fair, groups)
+    own, whole_lang, every = F.to_json(F.struct("_lang", "_source")), F.to_json(F.struct("_lang")), F.lit("all")
+    group = F.when(F.col("count") >= LEAST_ROWS, own).when(F.col("_in_lang") >= LEAST_ROWS, whole_lang).otherwise(every)
+    groups = materialize(by_lang.select("_lang", "_source", group.alias("_group")))
+    # A language's estimate, where a small source needs it, comes from the large sources too.
+    within = groups.select("_lang", "_source", F.explode(F.array(own, whole_lang, every)).alias("_group"))
+    members = materialize(within.join(groups.select("_group").distinct(), "_group", "left_semi"))
+    apart = robust_distances(fair, groups, members)
     some = fair.count() >= LEAST_ROWS
     kept = (F.col("_distance") <= CUTOFF) if some else F.lit(True)
     columns = [c for c in rows.columns if c not in ("_lang", "_source", *FEATURES)]
