@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import block_naming, classifier, overlap_join, packing, page_text, passages, pieces, quality_rules as rules, secret_spans as secrets, shards
+from tillroll.llm import block_naming, byte_pairs, classifier, overlap_join, packing, page_text, passages, phrases, pieces
+from tillroll.llm import quality_rules as rules, secret_spans as secrets, shards, whitening
 from tillroll.sources.tables import read_table
 
 SHARDS = 24
@@ -102,3 +103,26 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
     docs = read_table(spark, data_dir, "documents")
     return overlap_join.similar_groups(docs, size=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document's byte-pair ids and of the text that they decode to."""
+    docs = read_table(spark, data_dir, "documents")
+    encoded = byte_pairs.encode_texts(docs, F.col("text"), [F.col("doc_id")], tokenizer_file("byte_bpe_50k.json").decode(), decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of each embedding."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return whitening.whiten(rows, F.col("embedding"), [F.col("vec_id")], components=8, scale=1024, offset=100_000)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), F.col("text"), F.col("lang"), least=100, top=2000)

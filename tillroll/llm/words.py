@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from hashlib import blake2b
 
 import numpy as np
@@ -38,3 +39,27 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * FACTOR + hashes[k : k + count]
     return mix(out)
+
+
+class Remembered(dict):
+    """What ``work_out`` gives for each key, worked out once while the key stays in use.
+
+    It holds up to ``most`` keys and as many older ones.  When it is full, the older
+    ones go, except those asked for again since.  Very long keys are not kept.
+    """
+
+    def __init__(self, work_out: Callable, most: int = 600_000, longest: int = 100) -> None:
+        super().__init__()
+        self.work_out, self.most, self.longest = work_out, most, longest
+        self.older: dict = {}
+
+    def __missing__(self, key):
+        found = self.older.pop(key, None)
+        if found is None:
+            found = self.work_out(key)
+        if len(key) <= self.longest:
+            if len(self) >= self.most:
+                self.older = dict(self)
+                self.clear()
+            self[key] = found
+        return found
