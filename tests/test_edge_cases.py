@@ -44,11 +44,12 @@ def test_purchases_that_differ_only_in_their_id_both_stay(spark):
     assert sorted(r.transaction_id for r in got.collect()) == ["a", "b"]
 
 
-def test_sums_are_exact_or_fail(spark):
+def test_sums_are_exact_and_survive_very_large_amounts(spark):
     total = lambda *xs: spark.createDataFrame([(float(x),) for x in xs], "x double").agg(exact_sum(F.col("x"))).first()[0]
     assert total(0.1, 0.2, 0.3) == 0.6 and total("inf", 1) == float("inf")
-    with pytest.raises(Exception, match="too large"):
-        total(1e30, 1)
+    assert total(1e30, 1) == 1e30 and total(9e17, 0.5, -9e17) == 0.5
+    per_customer = spark.createDataFrame([("a", 1e30), ("a", 1.0), ("b", 0.1), ("b", 0.2)], "c string, x double").groupBy("c").agg(exact_sum(F.col("x")))
+    assert {tuple(r) for r in per_customer.collect()} == {("a", 1e30), ("b", 0.3)}
 
 
 def test_a_final_line_break_is_not_part_of_a_time_or_phone(spark):

@@ -90,7 +90,7 @@ def test_a_broken_key_stops_the_load_before_anything_is_stored(spark, tmp_path,
 def test_preview_shows_the_first_rows_by_key(spark, tmp_path):
     good = validation.good_rows(landed(spark, [{"Transaction_ID": str(n), "Customer_ID": str(n)} for n in (13, 11, 12)]))
     paths = warehouse.run_keyed_load(good, str(tmp_path))
-    shown = warehouse.preview_stored(spark, paths, k=2).collect()
+    shown = warehouse.preview_stored({name: spark.read.parquet(path) for name, path in paths.items()}, k=2).collect()
     assert len(shown) == 9  # Two of each table, and the only product.
     ids = [str(json.loads(r.row)["transaction_id"]) for r in shown if r.table_name == "sales_transactions"]
     assert sorted(ids) == ["11", "12"]

@@ -50,19 +50,30 @@ def round_half_even(x: Column, places: int = 2) -> Column:
     return F.rint(x * F.lit(scale)) / F.lit(scale)
 
 
+#: Amounts from here on are far beyond any purchase; they are added apart from the others.
+LARGE = 1e18
+
+
+def exact_part(x: Column, scale: int = 10) -> Column:
+    """``x`` as a decimal whose sums are exact; null for the values that ``large_part`` has."""
+    return F.when(F.abs(x) < LARGE, x.try_cast(f"decimal(38,{scale})"))
+
+
+def large_part(x: Column) -> Column:
+    """``x`` where it is very large, infinite or NaN."""
+    return F.when(~(F.abs(x) < LARGE), x)
+
+
+def join_parts(exact: Column, large: Column) -> Column:
+    """One double from the sums of both parts; 0 if there are none."""
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(large, F.lit(0.0))
+
+
 def exact_sum(x: Column, scale: int = 10) -> Column:
     """Sum of doubles through a decimal, so the total does not depend on row order.
 
-    Returns a double.  NaN and infinite values give what they give in any
-    order.  A finite value or total too large for the decimal stops the job:
-    the sum could not be exact, and such an amount is a fault in the data.
+    Returns a double, 0 without values.  Amounts of 1e18 or more are faults in
+    the data.  They are added as doubles, so one of them changes the totals that it is in
+    and no others; with several, the last digit can depend on the order.
     """
-    endless = F.isnan(x) | (F.abs(x) == float("inf"))
-    dec = F.when(~endless, x.try_cast(f"decimal(38,{scale})"))
-    total = F.try_sum(dec)
-    too_large = (F.count_if(~endless & dec.isNull()) > 0) | (total.isNull() & (F.count(dec) > 0))
-    return (
-        F.when(F.count_if(endless) > 0, F.sum(F.when(endless, x)))
-        .when(too_large, F.raise_error(F.lit("an amount is too large to be summed exactly")).cast("double"))
-        .otherwise(F.coalesce(total.cast("double"), F.lit(0.0)))
-    )
+    return join_parts(F.sum(exact_part(x, scale)), F.sum(large_part(x)))

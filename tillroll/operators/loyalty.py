@@ -24,6 +24,7 @@ from tillroll.session import materialize
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 SEGMENTS = [(13, "Champions"), (10, "Loyal Customers"), (7, "Potential Loyalists"), (5, "At Risk")]
 LOST = "Lost"
+UNKNOWN = "Unknown"
 
 # Column-name candidates, tried in order, ignoring case.
 CUSTOMER_CANDIDATES = ["customer_id", "cust_id", "client_id", "user_id", "member_id", "id"]
@@ -55,6 +56,23 @@ def impute_missing(feed: DataFrame, amount: str = "amount") -> DataFrame:
     return feed.withColumn(amount, filled)
 
 
+def fill_gaps(rows: DataFrame, numeric: Sequence[str], kept: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` without gaps, and (column, filled): how many cells of each column were filled.
+
+    ``numeric`` columns take their median, found for all of them in one ordering; a
+    column without values keeps its gaps.  ``kept`` columns keep theirs.  All other columns are text
+    and get 'Unknown'.
+    """
+    pair = lambda c: F.struct(F.lit(c).alias("column"), _present(F.col(c)).alias("value"))
+    long = rows.select(F.explode(F.array(*map(pair, numeric))).alias("m")).select("m.*")
+    medians = {r.column: r.median for r in quantiles_wide(long, "column", "value", [0.5], ["median"]).collect()}
+    filled = {c: F.coalesce(_present(F.col(c)), F.lit(m)) for c, m in medians.items()}
+    filled |= {c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in rows.columns if c not in {*numeric, *kept}}
+    count = lambda c: F.struct(F.lit(c).alias("column"), F.count_if(_present(F.col(c)).isNull() if c in medians else F.col(c).isNull()).alias("filled"))
+    counts = rows.agg(F.array(*map(count, filled)).alias("all")).select(F.explode("all").alias("c")).select("c.*")
+    return rows.withColumns(filled), counts
+
+
 def drop_duplicate_rows(feed: DataFrame) -> DataFrame:
     """One row per group of identical rows (nulls and NaN equal) with the number removed."""
     cols = feed.columns
@@ -152,7 +170,7 @@ def rfm_measures(
     )
 
 
-def _value_bucket(x: Column, edges: Sequence[Column]) -> Column:
+def value_bucket(x: Column, edges: Sequence[Column]) -> Column:
     """1 + number of edges strictly below x."""
     total = F.lit(1)
     for e in edges:
@@ -209,8 +227,8 @@ def rfm_quintiles(
     f_scores = rank_buckets(freq, "measure", "value", customer, 5, "F_score").select(customer, "F_score")
 
     scored = measures.join(f_scores, customer, "left")
-    r = F.when(F.col("recency").isNotNull(), 6 - _value_bucket(F.col("recency"), r_edges)).cast("bigint")
-    m = F.when(F.col("monetary").isNotNull(), _value_bucket(F.col("monetary"), m_edges)).cast("bigint")
+    r = F.when(F.col("recency").isNotNull(), 6 - value_bucket(F.col("recency"), r_edges)).cast("bigint")
+    m = F.when(F.col("monetary").isNotNull(), value_bucket(F.col("monetary"), m_edges)).cast("bigint")
     scored = scored.withColumn("R_score", r).withColumn("M_score", m)
     total = (F.col("R_score") + F.col("F_score") + F.col("M_score")).cast("bigint")
     scored = scored.withColumn("RFM_score", total).withColumn("rfm_segment", segment(F.col("RFM_score")))

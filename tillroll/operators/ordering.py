@@ -11,6 +11,8 @@ The helpers here give:
 
 * ``with_positions``   1-based position of every row in a global order, and
                        optionally the running sum of a weight
+* ``neighbour`` / ``running``  the row before or after, and running figures, over
+                       the edges of the ranges
 * ``with_group_running_sum``  running sum inside a group that may be huge
                        (one customer holding a third of all rows), without
                        a window partitioned by that group
@@ -92,6 +94,34 @@ def with_positions(
     return out.drop("_rows_before", _LOCAL)
 
 
+def _across(df: DataFrame, edge: Column, carried: Column, name: str) -> DataFrame:
+    """Add ``name``: what ``carried`` finds, in the order of the ranges, among the ``_edge`` values of all ranges."""
+    edges = df.groupBy(_PART).agg(edge.alias("_edge")).select(_PART, carried.alias(name))
+    return df.join(F.broadcast(edges), _PART)
+
+
+def neighbour(df: DataFrame, value: Column, out: str, ahead: bool = False, pos_col: str = "_pos") -> DataFrame:
+    """Add ``out``: ``value`` of the row before, or ``ahead``, in the order that ``with_positions`` gave ``df``.
+
+    ``value`` is never null (a struct, for instance); ``out`` is null where there is no such row.  The last or
+    first value of each range goes over its edge in a table of one row per range.
+    """
+    shift, pick = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    df = _across(df, pick(value, F.col(pos_col)), shift("_edge").over(Window.orderBy(_PART)), "_beyond")
+    inside = Window.partitionBy(_PART).orderBy(pos_col)
+    return df.withColumn(out, F.coalesce(shift(value).over(inside), F.col("_beyond"))).drop("_beyond")
+
+
+def running(df: DataFrame, value: Column, out: str, largest: bool = False, pos_col: str = "_pos") -> DataFrame:
+    """Add ``out``: the sum of ``value``, or the ``largest``, up to and with each row in the order of ``with_positions``."""
+    total = F.max if largest else F.sum
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    df = _across(df, total(value), total("_edge").over(earlier), "_before")
+    inside = total(value).over(Window.partitionBy(_PART).orderBy(pos_col).rowsBetween(Window.unboundedPreceding, 0))
+    both = F.greatest("_before", inside) if largest else F.coalesce("_before", F.lit(0)) + inside
+    return df.withColumn(out, both).drop("_before")
+
+
 def with_group_running_sum(
     df: DataFrame,
     group: str,

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import exact_sum
+from tillroll.functions.numbers import exact_part, join_parts, large_part
 from tillroll.operators.ordering import with_group_running_sum, with_positions
 from tillroll.schema import CUSTOMER_ATTRIBUTES, ROW_ID
 
@@ -187,6 +188,25 @@ def loyalty_ledger(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_report(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales by month, customer country and product category, with all subtotals: null stands for all values.
+
+    Sales are added up per customer first, so the subtotals, which count each customer
+    once, are made from far fewer rows.
+    """
+    dimensions = ["sale_month", "country", "product_category"]
+    placed = sales.join(customers.select("customer_id", "country"), "customer_id", "left")
+    amount = F.col("total_amount")
+    per_customer = placed.groupBy(F.trunc("date", "month").alias("sale_month"), "country", "product_category", "customer_id").agg(
+        F.count(F.lit(1)).alias("_sales"), F.sum("total_purchases").alias("_units"),
+        F.sum(exact_part(amount)).alias("_exact"), F.sum(large_part(amount)).alias("_large"),
+    )
+    return per_customer.cube(*dimensions).agg(
+        F.sum("_sales").alias("transactions"), F.sum("_units").alias("units"),
+        join_parts(F.sum("_exact"), F.sum("_large")).alias("revenue"), F.count_distinct("customer_id").alias("customers"),
+    )
+
+
 def keyed_warehouse(good: DataFrame, ingested_at: str | None = None) -> dict[str, DataFrame]:
     """The five keyed tables, by name."""
     sales = sales_transactions(good, ingested_at)

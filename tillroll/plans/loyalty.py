@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import loyalty, validation
+from tillroll.operators import history, loyalty, validation
+from tillroll.operators.cleaning import clean_transactions
+from tillroll.schema import NUMERIC_COLUMNS, ROW_ID, SOURCE_COLUMNS
 from tillroll.session import materialize, output_root
 from tillroll.sources import sinks
 from tillroll.sources.tables import read_landed, read_loyalty_feed
@@ -183,3 +185,52 @@ def loyalty_from_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         "Customer_ID", "total_point_balance", "recency", "frequency", "monetary", "R_score", "F_score", "M_score",
         "RFM_score", "rfm_segment",
     )
+
+
+def run_wide_loyalty(rows: DataFrame, out_dir: str) -> tuple[DataFrame, dict[str, str]]:
+    """The loyalty job on cleaned transactions of all 30 columns: every purchase keeps them, with points, balance and scores.
+
+    Stores the purchases, the scores and the balances as CSV, and how many cells were
+    filled and repeated rows removed.  Returns the purchases and the paths.
+    """
+    filled, counts = loyalty.fill_gaps(rows, NUMERIC_COLUMNS, [ROW_ID, "Transaction_ID", "Customer_ID", "Date", "Time"])
+    kept = materialize(filled.groupBy(*SOURCE_COLUMNS).agg(F.min(ROW_ID).alias(ROW_ID)).select(ROW_ID, *SOURCE_COLUMNS))
+    accrued = loyalty.accrue_points(kept, amount="Total_Amount", rate=0.1)
+    balances = materialize(loyalty.point_balances(accrued, customer="Customer_ID"))
+    measures = loyalty.rfm_measures(kept, customer="Customer_ID", day="Date", amount="Total_Amount")
+    rfm = materialize(loyalty.rfm_quintiles(measures, customer="Customer_ID"))
+    customers = materialize(balances.join(rfm, "Customer_ID", "full"))
+    enriched = accrued.join(customers, "Customer_ID", "left").select(*accrued.columns, *customers.columns[1:])
+    enriched = materialize(enriched)
+    removed = rows.sparkSession.createDataFrame([(rows.count() - kept.count(),)], "removed_duplicates bigint")
+    outputs = {"purchases_csv": enriched, "rfm_csv": rfm, "balances_csv": balances, "filled_cells_csv": counts, "removed_rows_csv": removed}
+    paths = {name: os.path.join(out_dir, name) for name in outputs}
+    for name, df in outputs.items():
+        sinks.write_csv_report(df, paths[name])
+    return enriched, paths
+
+
+def export_loyalty_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with all its columns, its points, and its customer's balance and RFM scores."""
+    cleaned = clean_transactions(read_landed(spark, data_dir))
+    return run_wide_loyalty(materialize(cleaned), os.path.join(output_root(spark), "loyalty_transactions"))[0]
+
+
+# --- scores over time ---------------------------------------------------------------
+
+def rfm_month_end_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM measures, scores and segment of every customer at each month's end."""
+    return history.month_end_scores(_prepared(spark, data_dir))
+
+
+def run_segment_migration(prepared: DataFrame, out_dir: str) -> str:
+    """Store each customer's segments in neighbouring quarters; returns the path."""
+    path = os.path.join(out_dir, "segment_moves")
+    sinks.write_table(history.segment_moves(materialize(history.quarter_segments(prepared))), path)
+    return path
+
+
+def customer_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between RFM segments from one quarter to the next."""
+    path = run_segment_migration(_prepared(spark, data_dir), os.path.join(output_root(spark), "loyalty"))
+    return history.count_moves(sinks.read_back(spark, path))

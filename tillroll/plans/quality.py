@@ -198,3 +198,33 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     out_path = os.path.join(output_root(spark), "exports", "landed_exports")
     run_export_ingest(read_export_lines(spark, data_dir), out_path)
     return sinks.read_back(spark, out_path)
+
+
+def export_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines read, parsed and padded, and cells nulled, for each file of both deliveries."""
+    tables = [read_export_lines(spark, data_dir, name).withColumn("source_table", F.lit(name)) for name in ("export_lines", "resent_lines")]
+    return exports.ingest_metrics(tables[0].unionByName(tables[1]))
+
+
+def run_export_cleaning(lines: DataFrame, out_dir: str) -> tuple[DataFrame, dict[str, str]]:
+    """Clean the rows of all files together; store clean rows and quarantine as CSV, and how many rows each has.
+
+    Returns every row with file_name, line_no and Validation_Errors, and the paths.
+    The file's name and the line in it take the place of a row id, so the first copy of a
+    row is that of the first file by name.
+    """
+    place = F.struct("file_name", "line_no")
+    validated = materialize(validation.validate(exports.parse_exports(lines).select(place.alias(ROW_ID), *SOURCE_COLUMNS)))
+    good, bad = validation.split_good_bad(validated)
+    paths = {name: os.path.join(out_dir, name) for name in ("clean_csv", "quarantine_csv", "row_counts")}
+    sinks.write_csv_report(good.drop(ROW_ID), paths["clean_csv"])
+    sinks.write_csv_report(bad.drop(ROW_ID), paths["quarantine_csv"])
+    is_good = F.col(validation.ERRORS_COL).isNull()
+    counts = validated.agg(F.count_if(is_good).alias("clean_rows"), F.count_if(~is_good).alias("quarantined_rows"))
+    sinks.write_table(counts, paths["row_counts"])
+    return validated.select(f"{ROW_ID}.*", *SOURCE_COLUMNS, validation.ERRORS_COL), paths
+
+
+def clean_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the CSV export files into a clean and a quarantined CSV data set; returns every row with its errors."""
+    return run_export_cleaning(read_export_lines(spark, data_dir), os.path.join(output_root(spark), "exports"))[0]

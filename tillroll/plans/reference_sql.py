@@ -481,7 +481,120 @@ SELECT Customer_ID, CAST(sum(CAST(Total_Amount AS DECIMAL(38,10))) AS DOUBLE) AS
 FROM ({_GOOD}) WHERE Customer_ID IS NOT NULL GROUP BY Customer_ID
 """
 
+CUSTOMER_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT *, row(City, State, Country, Income, Customer_Segment) AS tracked,
+         row_number() OVER w AS place, lag(row(City, State, Country, Income, Customer_Segment)) OVER w AS before
+  FROM ({_GOOD}) WINDOW w AS (PARTITION BY Customer_ID ORDER BY Date, Time, {ROW_ID})
+), v AS (SELECT *, sum(CASE WHEN before IS NULL OR before <> tracked THEN 1 ELSE 0 END) OVER (PARTITION BY Customer_ID ORDER BY place) AS version FROM r),
+g AS (
+  SELECT Customer_ID AS customer_id, CAST(version AS BIGINT) AS version, min(City) AS city, min(State) AS state, min(Country) AS country,
+         min(Income) AS income, min(Customer_Segment) AS customer_segment, arg_min(Date, place) AS valid_from, count(*) AS purchases
+  FROM v GROUP BY ALL
+)
+SELECT customer_id, version, city, state, country, income, customer_segment, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to, purchases FROM g
+"""
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH b AS (SELECT DISTINCT Customer_ID AS c, products AS p FROM ({_GOOD})),
+n AS (SELECT p, count(*) AS buyers FROM b GROUP BY p),
+t AS (SELECT x.p, y.p AS q, count(*) AS customers_both FROM b x JOIN b y ON x.c = y.c AND x.p <> y.p GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY p ORDER BY customers_both DESC, q) AS position FROM t)
+SELECT p AS product, position, q AS recommended_product, customers_both, customers_both / buyers AS confidence
+FROM r JOIN n USING (p) WHERE position <= 10
+"""
+
+_PURCHASES = f"""
+SELECT customer_id, transaction_day, amount FROM (
+  SELECT DISTINCT customer_id, transaction_date, {_parse_date_sql("transaction_date")} AS transaction_day,
+         CASE WHEN amount IS NULL OR isnan(amount) THEN (SELECT median(amount) FROM loyalty_input WHERE NOT isnan(amount)) ELSE amount END AS amount
+  FROM loyalty_input
+) WHERE customer_id IS NOT NULL AND transaction_day IS NOT NULL
+"""
+
+
+def _scored(measures: str, period: str) -> str:
+    """Quintile scores and segment over ``measures`` (period, customer_id, recency, frequency, monetary) within each period."""
+    quintiles = "[0.2, 0.4, 0.6, 0.8]"
+    below = lambda edges, x: f"len(list_filter({edges}, lambda e: e < {x}))"
+    return f"""
+SELECT *, CASE WHEN RFM_score >= 13 THEN 'Champions' WHEN RFM_score >= 10 THEN 'Loyal Customers'
+               WHEN RFM_score >= 7 THEN 'Potential Loyalists' WHEN RFM_score >= 5 THEN 'At Risk' WHEN RFM_score < 5 THEN 'Lost' END AS rfm_segment
+FROM (SELECT *, R_score + F_score + M_score AS RFM_score FROM (
+  SELECT {period}, customer_id, recency, frequency, monetary, CASE WHEN recency IS NOT NULL THEN 5 - {below("r_edges", "recency")} END AS R_score,
+         CAST(greatest(1, ceil((row_number() OVER (PARTITION BY {period} ORDER BY frequency, customer_id) - 1) * 5.0 / greatest(1, n - 1))) AS BIGINT) AS F_score,
+         1 + {below("m_edges", "monetary")} AS M_score
+  FROM ({measures}) JOIN (
+    SELECT {period}, count(*) AS n, quantile_cont(CAST(recency AS DOUBLE), {quintiles}) AS r_edges, quantile_cont(monetary, {quintiles}) AS m_edges
+    FROM ({measures}) GROUP BY {period}) USING ({period})))
+"""
+
+
+RFM_MONTH_END_HISTORY_SQL = _scored(
+    f"""SELECT snapshot_date, customer_id, snapshot_date - max(transaction_day) AS recency, count(*) AS frequency,
+               CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS monetary
+        FROM (SELECT DISTINCT last_day(transaction_day) AS snapshot_date FROM ({_PURCHASES}))
+        JOIN ({_PURCHASES}) ON transaction_day <= snapshot_date GROUP BY snapshot_date, customer_id""",
+    "snapshot_date",
+)
+
+_QUARTER = "CAST(date_trunc('quarter', transaction_day) AS DATE)"
+_QUARTER_SEGMENTS = _scored(
+    f"""SELECT period, customer_id, latest - max(transaction_day) AS recency, count(*) AS frequency,
+               CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS monetary
+        FROM (SELECT *, {_QUARTER} AS period, max(transaction_day) OVER (PARTITION BY {_QUARTER}) AS latest FROM ({_PURCHASES}))
+        GROUP BY period, customer_id, latest""",
+    "period",
+)
+
+CUSTOMER_SEGMENT_MIGRATION_SQL = f"""
+WITH s AS ({_QUARTER_SEGMENTS}), q AS (SELECT DISTINCT period FROM s),
+p AS (SELECT a.period AS period_start, b.period AS period_end FROM q a JOIN q b ON b.period = a.period + INTERVAL 3 MONTH),
+c AS (SELECT DISTINCT period_start, period_end, customer_id FROM p JOIN s ON period IN (period_start, period_end))
+SELECT period_start, coalesce(f.rfm_segment, 'Inactive') AS from_segment, coalesce(t.rfm_segment, 'Inactive') AS to_segment, count(*) AS customers
+FROM c LEFT JOIN s f ON f.period = period_start AND f.customer_id = c.customer_id
+       LEFT JOIN s t ON t.period = period_end AND t.customer_id = c.customer_id GROUP BY ALL
+"""
+
+WAREHOUSE_SALES_REPORT_SQL = f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS sale_month, country, product_category, count(*) AS transactions,
+       CAST(sum(total_purchases) AS BIGINT) AS units, CAST(sum(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS revenue,
+       count(DISTINCT customer_id) AS customers
+FROM ({_SALES}) JOIN (SELECT customer_id, country FROM ({CUSTOMER_MASTER_SQL})) USING (customer_id)
+GROUP BY CUBE (1, 2, 3)
+"""
+
+_UNFILLED = ["Transaction_ID", "Customer_ID", "Date", "Time"]
+_FILLED = ", ".join(
+    c if c in _UNFILLED else f"coalesce({c}, median({c}) OVER ()) AS {c}" if c in NUMERIC_COLUMNS else f"coalesce({c}, 'Unknown') AS {c}"
+    for c in SOURCE_COLUMNS
+)
+_LOYALTY_ROWS = f"""
+SELECT min({ROW_ID}) AS {ROW_ID}, {_ALL}, round_even(Total_Amount * 0.1 * 100, 0) / 100 AS accrued_points
+FROM (SELECT {ROW_ID}, {_FILLED} FROM ({_VALIDATED_VIEW})) GROUP BY {_ALL}
+"""
+_LOYALTY_MEASURES = """
+SELECT 1 AS everyone, Customer_ID AS customer_id, (SELECT max(Date) FROM loyalty_rows) - max(Date) AS recency, count(*) AS frequency,
+       CAST(sum(CAST(Total_Amount AS DECIMAL(38,10))) AS DOUBLE) AS monetary
+FROM loyalty_rows WHERE Customer_ID IS NOT NULL GROUP BY Customer_ID
+"""
+EXPORT_LOYALTY_TRANSACTIONS_SQL = f"""
+WITH loyalty_rows AS MATERIALIZED ({_LOYALTY_ROWS}),
+b AS (SELECT Customer_ID AS customer, CAST(sum(CAST(accrued_points AS DECIMAL(38,10))) AS DOUBLE) AS total_point_balance FROM loyalty_rows GROUP BY ALL),
+s AS ({_scored(_LOYALTY_MEASURES, "everyone")})
+SELECT loyalty_rows.*, CASE WHEN loyalty_rows.Customer_ID IS NOT NULL THEN total_point_balance END AS total_point_balance,
+       recency, frequency, monetary, R_score, F_score, M_score, RFM_score, rfm_segment
+FROM loyalty_rows LEFT JOIN b ON customer = loyalty_rows.Customer_ID LEFT JOIN s ON s.customer_id = loyalty_rows.Customer_ID
+"""
+
 REFERENCE_SQL = {
+    "warehouse_sales_report": WAREHOUSE_SALES_REPORT_SQL,
+    "export_loyalty_transactions": EXPORT_LOYALTY_TRANSACTIONS_SQL,
+    "customer_history": CUSTOMER_HISTORY_SQL,
+    "product_recommendations": PRODUCT_RECOMMENDATIONS_SQL,
+    "rfm_month_end_history": RFM_MONTH_END_HISTORY_SQL,
+    "customer_segment_migration": CUSTOMER_SEGMENT_MIGRATION_SQL,
     "customer_master": CUSTOMER_MASTER_SQL,
     "product_master": PRODUCT_MASTER_SQL,
     "sales_transactions": SALES_TRANSACTIONS_SQL,

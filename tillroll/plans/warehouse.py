@@ -5,17 +5,20 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import exact_sum
-from tillroll.operators import validation, warehouse
+from tillroll.operators import baskets, history, validation, warehouse
 from tillroll.session import materialize, output_root
 from tillroll.sources import sinks
 from tillroll.sources.tables import read_landed, read_loyalty_feed, read_orders
 
 # Load time stamped on the sales fact by the registered queries.
 INGESTED_AT = "2025-01-01 00:00:00"
+# Where SQL finds the stored keyed tables.
+DATABASE = "tillroll_warehouse"
 
 
 def _good(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +90,16 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.select(F.col("_key").cast("bigint").alias("customer_id"), "rows")
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of each customer's location, income band and segment."""
+    return history.customer_history(_good(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the ten others that most of its customers bought as well."""
+    return baskets.recommend_products(_good(spark, data_dir), "Customer_ID", "products", k=10)
+
+
 # --- loads ------------------------------------------------------------------------
 
 class KeyViolation(RuntimeError):
@@ -116,9 +129,11 @@ def _stored_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
-def run_keyed_load(good: DataFrame, root: str, ingested_at: str | None = None) -> dict[str, str]:
+def run_keyed_load(good: DataFrame, root: str, ingested_at: str | None = None, database: str | None = None) -> dict[str, str]:
     """Build the five keyed tables, check every key, then store parents before children.
 
+    With ``database``, SQL finds the stored tables there by their names.
+
     The clean rows and the sales fact are checkpointed so the checks and the
     writes read the same rows.  Any key violation stops the load before the
     first write.
@@ -135,30 +150,65 @@ def run_keyed_load(good: DataFrame, root: str, ingested_at: str | None = None) -
     problems = _key_report(tables)
     if problems:
         raise KeyViolation("; ".join(problems))
-    return sinks.write_tables(tables, root, order=warehouse.KEYED_TABLES)
+    paths = sinks.write_tables(tables, root, order=warehouse.KEYED_TABLES)
+    if database:
+        sinks.name_tables(good.sparkSession, database, paths)
+    return paths
+
+
+def _note_source(spark: SparkSession, root: str, data_dir: str | None) -> None:
+    sinks.write_table(spark.createDataFrame([(data_dir,)], "data_dir string"), os.path.join(root, "load_source"), partitions=1)
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Load the keyed warehouse and note where its rows came from; returns the stored tables' paths."""
+    root = os.path.join(output_root(spark), "warehouse_keyed")
+    good = materialize(_good(spark, data_dir))
+    # No source is noted while the tables change.
+    _note_source(spark, root, None)
+    paths = run_keyed_load(good, root, INGESTED_AT, DATABASE)
+    _note_source(spark, root, data_dir)
+    return paths
+
+
+def open_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The stored keyed tables.  They are loaded first only if no finished load from ``data_dir`` is stored."""
+    root = os.path.join(output_root(spark), "warehouse_keyed")
+    try:
+        source = sinks.read_back(spark, os.path.join(root, "load_source")).first()
+    except AnalysisException:
+        source = None
+    if source and source.data_dir == data_dir:
+        sinks.name_tables(spark, DATABASE, {name: os.path.join(root, name) for name in warehouse.KEYED_TABLES})
+    else:
+        load_warehouse(spark, data_dir)
+    return {name: spark.table(f"{DATABASE}.{name}") for name in warehouse.KEYED_TABLES}
 
 
 def load_keyed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the keyed warehouse from the clean rows; one row per stored table with its row count."""
-    root = os.path.join(output_root(spark), "warehouse_keyed")
-    paths = run_keyed_load(_good(spark, data_dir), root, INGESTED_AT)
-    return _stored_counts(spark, paths)
+    return _stored_counts(spark, load_warehouse(spark, data_dir))
+
 
+def warehouse_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month, country and category from the stored warehouse, with all subtotals."""
+    tables = open_warehouse(spark, data_dir)
+    return warehouse.sales_report(tables["sales_transactions"], tables["customer_master"])
 
-def preview_stored(spark: SparkSession, paths: dict[str, str], k: int = 5) -> DataFrame:
+
+def preview_stored(tables: dict[str, DataFrame], k: int = 5) -> DataFrame:
     """The first ``k`` rows of each stored keyed table by its key, each row as one JSON text with its nulls."""
     out = None
-    for name, path in paths.items():
-        rows = sinks.preview_table(spark, path, warehouse.PRIMARY_KEYS[name], k)
+    for name, table in tables.items():
+        rows = table.orderBy(*warehouse.PRIMARY_KEYS[name]).limit(k)
         one = rows.select(F.lit(name).alias("table_name"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
         out = one if out is None else out.unionByName(one)
     return out
 
 
 def preview_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the keyed warehouse and show the first five rows of every stored table."""
-    root = os.path.join(output_root(spark), "warehouse_preview")
-    return preview_stored(spark, run_keyed_load(_good(spark, data_dir), root, INGESTED_AT))
+    """The first five rows of every table of the stored keyed warehouse."""
+    return preview_stored(open_warehouse(spark, data_dir))
 
 
 def run_flat_load(good: DataFrame, root: str) -> dict[str, str]:

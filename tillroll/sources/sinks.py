@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> None:
@@ -50,6 +51,27 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     )
 
 
+def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What ``write_csv_report`` stored, with the types of ``schema``."""
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
+def name_tables(spark: SparkSession, database: str, paths: dict[str, str]) -> None:
+    """Make stored tables known to SQL as ``database.name``.  The names point to the folders, which stay as they are."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, path in paths.items():
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        whole = path if ":" in path else os.path.abspath(path)
+        spark.catalog.createTable(f"`{database}`.`{name}`", path=whole, source="parquet")
+
+
 def preview_table(spark: SparkSession, path: str, order: list[str], k: int = 5) -> DataFrame:
     """The first ``k`` rows of a stored table by ``order``."""
     return spark.read.parquet(path).orderBy(*order).limit(k)

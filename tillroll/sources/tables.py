@@ -52,9 +52,9 @@ def read_loyalty_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_export_lines(spark: SparkSession, data_dir: str, table: str = "export_lines") -> DataFrame:
     """Raw CSV export lines: file_name, line_no, line (bytes)."""
-    return read_table(spark, data_dir, "export_lines").select("file_name", "line_no", "line")
+    return read_table(spark, data_dir, table).select("file_name", "line_no", "line")
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
