@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.packing import in_portions
-from tillroll.llm.words import Remembered
+from tillroll.llm.words import LATIN_END, Remembered, byte_letters
 from tillroll.llm.workers import map_arrow
 
 #: Queue entries are a rank above a place, in one number.
@@ -32,13 +32,6 @@ PLACE_BITS = 40
 PLACE = (1 << PLACE_BITS) - 1
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that byte-level vocabularies write for each byte: printable Latin-1 as it is, the others from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(printable)]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class BytePairs:
     """A byte-level model from the JSON text of its tokenizer file.
 
@@ -132,8 +125,6 @@ class BytePairs:
         return b"".join([self.strings.get(i, b"") for i in ids]).decode(errors="replace")
 
 
-#: Below this character all Unicode versions agree on letters and numbers.
-LATIN_END = "\u0250"
 #: How byte-level models split a text into words.
 LATIN_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")

@@ -10,6 +10,7 @@ are open, the fullest closes.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections import defaultdict
@@ -18,10 +19,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.words import LATIN_END, Remembered, byte_letters
 from tillroll.llm.workers import map_arrow
 from tillroll.session import materialize
 
@@ -29,16 +32,16 @@ CAPACITY = 4096
 OPEN_SEQUENCES = 1024
 SEQUENCES_PER_TASK = 16_384
 END_ID = 1
-#: Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
-TAIL = b".,;:!?()[]{}\"*#$%&|<>=+-_/\\@^~`"
+#: How the tokenizer has to split words for its ids to be put together from those of their parts.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PART = regex.compile(SPLIT)
 
 
-class WordIds(dict):
-    """Ids of white-space separated words, as little-endian 32-bit bytes, worked out once for each word.
+class WordIds:
+    """Ids of texts, as 32-bit numbers in bytes, put together from those of their words and of the words' parts.
 
-    The tokenizer never joins what white space separates, so the ids of a text
-    are those of its words in a row.
+    A tokenizer that composes characters, lower-cases and splits at white space and
+    ``SPLIT`` never joins what lies apart.  Any other gets whole texts.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -47,51 +50,41 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
-        # Set between words that are encoded together, to tell their ids apart.
-        self.mark = self.tokenizer.encode("\x01", add_special_tokens=False).ids
-
-    def _encode(self, words: list[bytes]) -> None:
-        # Lower-case ASCII letters pass the normaliser and the splitter as they are, so the model can have them at once.
-        direct = [w for w in words if w.isalpha() and w.islower()]
-        for word in direct:
-            self[word] = array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
-        words = list(set(words).difference(direct))
-        plain = [w for w in words if b"\x01" not in w]
-        for word in set(words) - set(plain):
-            self[word] = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-        if len(self.mark) != 1:
-            for word in plain:
-                self[word] = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-            return
-        for at in range(0, len(plain), 5000):
-            some = plain[at : at + 5000]
-            ids = np.array(self.tokenizer.encode(b" \x01 ".join(some).decode(), add_special_tokens=False).ids, "<u4")
-            cuts = np.flatnonzero(ids == self.mark[0])
-            starts, stops = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
-            raw = ids.tobytes()
-            for word, start, stop in zip(some, starts, stops, strict=True):
-                self[word] = raw[4 * start : 4 * stop]
-
-    def learn(self, words: set[bytes]) -> None:
-        if len(self) + len(words) > REMEMBERED:
-            self.clear()
-        new = words - self.keys()
-        # Letters and the marks that follow them are separate tokens, so "word," needs no entry of its own kind.
-        cores = {w: w.rstrip(TAIL) for w in new if w.isascii() and b"'" not in w and b"<|" not in w}
-        cores = {w: c for w, c in cores.items() if c and c != w and c[-1:].isalnum()}
-        parts = {p for w, c in cores.items() for p in (c, w[len(c) :])} | (new - cores.keys())
-        self._encode(list(parts - self.keys()))
-        for word, core in cores.items():
-            self[word] = self[core] + self[word[len(core) :]]
+        settings = json.loads(tokenizer_json)
+        steps = [(settings["normalizer"] or {}).get("normalizers", []), (settings["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        kinds = [[step["type"] for step in part] for part in steps]
+        self.in_words = kinds == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]] and steps[1][0]["pattern"] == {"Regex": SPLIT}
+        self.letters = {b: c for c, b in byte_letters().items()}
+        self.parts = Remembered(self.encode_part)
+        self.words = Remembered(self.encode_word)
+
+    def encode_part(self, part: str) -> bytes:
+        if not (part.isascii() and part.isprintable()):
+            part = part.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(part)]).tobytes()
+
+    def encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.isascii() and text.isalpha() and text.islower():
+            return self.parts[text]
+        lower = text.lower()
+        # Characters beyond may be composed or counted as letters differently; added tokens are written in these marks.
+        if max(lower) < LATIN_END and "<|" not in text:
+            return b"".join([self.parts[p] for p in PART.findall(lower)])
+        return self.encode_text(text)
+
+    def encode_text(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text."""
-        # Lower case first means fewer different words.  Combining marks (0xCC, 0xCD) could then compose differently.
-        lowered = [t if b"\xcc" in t or b"\xcd" in t or b"<|" in t else t.lower() for t in texts]
-        split = [t.split() for t in lowered]
-        self.learn(set().union(*split))
-        for words in split:
-            yield b"".join(map(self.__getitem__, words))
+        for text in texts:
+            if not self.in_words:
+                yield self.encode_text(text.decode())
+                continue
+            # Lower case first means fewer different words, but would change added tokens.
+            lowered = text if b"<|" in text else text.lower()
+            yield b"".join(map(self.words.__getitem__, lowered.split()))
 
 
 @lru_cache(maxsize=1)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from hashlib import blake2b
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 #: Words whose hashes a worker remembers before it starts anew.
 REMEMBERED = 1_000_000
+#: Below this character all Unicode versions agree on letters and numbers, and none can be composed.
+LATIN_END = "\u0250"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -18,7 +20,7 @@ class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        found = self[word] = xxh3_64_intdigest(word)
         return found
 
     def of(self, words: list[bytes]) -> np.ndarray:
@@ -41,6 +43,13 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter that byte-level vocabularies write for each byte: printable Latin-1 as it is, the others from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in set(printable)]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class Remembered(dict):
     """What ``work_out`` gives for each key, worked out once while the key stays in use.
 
