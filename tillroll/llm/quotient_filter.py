@@ -22,7 +22,7 @@ from tillroll.llm.workers import map_arrow
 
 FACTOR = 0x9E3779B97F4A7C15
 #: Numbers that a task gathers before it makes a filter of them, and that a part of the merged filter stands for.
-GATHERED = 8_000_000
+GATHERED = 2_000_000
 SCHEMA = "part int, tallies binary, remainders binary, counts binary, large binary"
 
 
@@ -79,7 +79,24 @@ def read_filter(tallies: bytes, remainders: bytes, counts: bytes, large: bytes,
 
 
 def count_numbers(rows: DataFrame, numbers_of, bits: int, expected: int, least: int) -> DataFrame:
-    """(key bigint, count bigint) of the numbers that occur at least ``least`` times.
+    """(key bigint, count bigint) of the numbers that ``count_in_parts`` finds."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in read_parts(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "count"])
+
+    return map_arrow(count_in_parts(rows, numbers_of, bits, expected, least), spread, "key bigint, count bigint")
+
+
+def read_parts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers and counts of each part in a batch of what ``count_in_parts`` returns."""
+    for keys, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        yield np.frombuffer(keys, "<i8"), np.frombuffer(counts, "<i8")
+
+
+def count_in_parts(rows: DataFrame, numbers_of, bits: int, expected: int, least: int) -> DataFrame:
+    """(keys binary, counts binary): the numbers that occur at least ``least`` times, a row for each part.
 
     ``numbers_of`` takes an Arrow batch of ``rows`` and gives the numbers in it, as
     uint64 below 2**``bits``, which is at most 63.  ``expected`` numbers, roughly, decide into how many
@@ -115,7 +132,8 @@ def count_numbers(rows: DataFrame, numbers_of, bits: int, expected: int, least:
             numbers, counts = tally(*map(np.concatenate, zip(*opened)))
             kept = counts >= least
             whole = numbers[kept] | np.uint64(part << rest)
-            return pa.RecordBatch.from_arrays([pa.array(permutation.restored(whole).astype("int64")), pa.array(counts[kept])], names=["key", "count"])
+            columns = permutation.restored(whole).astype("<i8").tobytes(), counts[kept].astype("<i8").tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in columns], names=["keys", "counts"])
 
         part, opened, held, settled = None, [], 0, 0
         for batch in batches:
@@ -133,4 +151,4 @@ def count_numbers(rows: DataFrame, numbers_of, bits: int, expected: int, least:
             yield frequent()
 
     dealt = map_arrow(rows, filters, SCHEMA).repartition(F.col("part")).sortWithinPartitions("part")
-    return map_arrow(dealt, merge, "key bigint, count bigint")
+    return map_arrow(dealt, merge, "keys binary, counts binary")
