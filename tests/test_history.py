@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tillroll.operators import baskets, history, ordering
+from tillroll.operators import baskets, history, ordering, warehouse
 
 
 def day(text):
@@ -72,3 +72,13 @@ def test_recommendations_count_common_customers(spark, together):
     table = {(r.product, r.position): (r.recommended_product, r.customers_both, r.confidence) for r in got}
     assert table["a", 1] == ("b", 3, 0.75) and table["a", 2] == ("c", 3, 0.75) and table["c", 1] == ("a", 3, 1.0) and table["g", 2] == ("b", 1, 1.0)
     assert {p for p, _ in table} == set("abcdefg") and len(table) == 14
+
+
+def test_a_missing_sale_shows_in_the_reconciliation(spark):
+    sales = [("a", 99.99), ("a", 250.0), ("b", None), ("c", 30.0)]
+    ledger = [("a", "2", day("2024-01-01"), 9), ("b", "3", None, 7), ("b", "4", day("2024-05-01"), 3), ("d", "5", None, 1)]
+    got = warehouse.reconcile_ledger(
+        spark.createDataFrame(ledger, "customer_id string, transaction_id string, event_date date, balance_after bigint"),
+        spark.createDataFrame(sales, "customer_id string, total_amount double"),
+    )
+    assert {tuple(r) for r in got.collect()} == {("a", 9, 34, -25), ("b", 7, 0, 7), ("c", 0, 3, -3), ("d", 1, 0, 1)}

@@ -188,6 +188,18 @@ def loyalty_ledger(sales: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_ledger(ledger: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each customer's last ledger balance against the points that the sales themselves earned."""
+    # The last row by date, undated ones after all others, then by transaction id.
+    order = F.struct(F.col("event_date").isNull(), "event_date", "transaction_id")
+    balances = ledger.groupBy("customer_id").agg(F.max_by("balance_after", order).alias("_balance"))
+    points = F.floor(F.coalesce("total_amount", F.lit(0.0)) / 10).cast("bigint")
+    earned = sales.groupBy("customer_id").agg(F.sum(points).alias("_earned"))
+    both = balances.join(earned, "customer_id", "full").filter(F.col("customer_id").isNotNull())
+    both = both.select("customer_id", F.coalesce("_balance", F.lit(0)).alias("ledger_balance"), F.coalesce("_earned", F.lit(0)).alias("points_earned"))
+    return both.withColumn("difference", F.col("ledger_balance") - F.col("points_earned"))
+
+
 def sales_report(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales by month, customer country and product category, with all subtotals: null stands for all values.
 

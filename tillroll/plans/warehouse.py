@@ -190,6 +190,15 @@ def load_keyed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_counts(spark, load_warehouse(spark, data_dir))
 
 
+def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger balances against earned points; the number of customers with a difference is stored beside the warehouse."""
+    sales = materialize(warehouse.sales_transactions(_good(spark, data_dir), INGESTED_AT))
+    checked = materialize(warehouse.reconcile_ledger(warehouse.loyalty_ledger(sales), sales))
+    differing = checked.agg(F.count_if(F.col("difference") != 0).alias("customers_with_difference"))
+    sinks.write_table(differing, os.path.join(output_root(spark), "ledger_differences"))
+    return checked
+
+
 def warehouse_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by month, country and category from the stored warehouse, with all subtotals."""
     tables = open_warehouse(spark, data_dir)
