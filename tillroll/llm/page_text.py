@@ -10,7 +10,8 @@ text is kept, menus and footers included; what the page hides is not.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.packing import in_portions
 from tillroll.llm.workers import map_arrow
 
-TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|[!?/][^>]*+>)""", re.S)
+#: A comment, a tag with its attributes and end, or another declaration.  An unfinished tag matches too, so no stretch is searched twice.
+TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(>?)|[!?/][^>]*+(?:>|\Z))""", re.S)
+#: The same, but a tag ends at the next >, also between quotes.
+PLAIN_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(>?)|[!?/][^>]*+(?:>|\Z))""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
 #: Attributes without these words hide nothing.
 MAY_HIDE = re.compile("hidden|none", re.I)
@@ -74,7 +78,7 @@ class Box:
         self.pre = tag in ("pre", "textarea") or bool(around and around.pre)
         self.block = self if tag in BLOCKS or around is None else around.block
         if self.block is self:
-            self.lines: list[str] = []
+            self.lines: deque[str] = deque()
             self.line: list[str] = []
             self.rows: list[list[list[str]]] = []
             self.items = 0
@@ -96,11 +100,16 @@ class Box:
         if line or keep:
             self.add([line], False)
 
-    def add(self, lines: list[str], spaced: bool) -> None:
+    def add(self, lines: list[str] | deque[str], spaced: bool) -> None:
         if lines:
             if self.lines and (self.gap or spaced):
                 self.lines.append("")
-            self.lines += lines
+            if len(lines) > len(self.lines):
+                # The shorter part moves, so deeply nested text is not copied at each level.
+                before, self.lines = self.lines, deque(lines) if isinstance(lines, list) else lines
+                self.lines.extendleft(reversed(before))
+            else:
+                self.lines += lines
             self.gap = spaced
 
 
@@ -119,11 +128,22 @@ class Page:
 
     def __init__(self) -> None:
         self.open = [Box("", None, False)]
+        #: Where the open elements of each tag are.
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
         #: Kinds of inline elements that had to be opened; the others change nothing and are passed over.
         self.inline: set[str] = set()
 
+    def _depth(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element of ``tags``; 0 if there is none."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+
+    def _open(self, tag: str, hidden: bool) -> None:
+        self.depths[tag].append(len(self.open))
+        self.open.append(Box(tag, self.open[-1], hidden))
+
     def _close(self) -> None:
         box = self.open.pop()
+        self.depths[box.tag].pop()
         if box.block is not box:
             return
         box.end_line()
@@ -131,10 +151,9 @@ class Page:
         if box.tag in CELLS or box.tag == "tr":
             # Cells go to their row and rows to their table, past whatever groups them.
             wanted = "table" if box.tag == "tr" else "tr"
-            holder = next((b for b in reversed(self.open) if b.tag == wanted), None)
-            if holder:
+            if depth := self._depth((wanted,)):
                 if not box.hidden:
-                    holder.rows.append(box.lines) if wanted == "tr" else holder.rows.append(box.rows)
+                    self.open[depth].rows.append(list(box.lines) if wanted == "tr" else box.rows)
                     around.add(box.lines, False) if wanted == "table" else None
                 return
         if box.tag == "table" and any(box.rows):
@@ -152,13 +171,10 @@ class Page:
 
     def _close_to(self, tags: frozenset | set, scope: set) -> None:
         """Close the innermost of ``tags`` and all inside it, if it is open within ``scope``."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                while len(self.open) > depth:
-                    self._close()
-                return
-            if self.open[depth].tag in scope:
-                return
+        depth = self._depth(tags)
+        if depth and depth >= self._depth(scope):
+            while len(self.open) > depth:
+                self._close()
 
     def write(self, text: str) -> None:
         """Add text as it stands in the page."""
@@ -189,7 +205,9 @@ class Page:
                 self.inline.add(tag)
             else:
                 return
-            self.open.append(Box(tag, self.open[-1], hidden))
+            if tag in CELLS and self._depth(("table",)) > self._depth(("tr",)):
+                self._open("tr", False)
+            self._open(tag, hidden)
 
     def end(self, tag: str) -> None:
         if tag not in BLOCKS and tag not in self.inline:
@@ -205,8 +223,15 @@ class Page:
 
 def render(html: str) -> str:
     """The visible text of a page; broken markup is read as far as it makes sense."""
-    page, at = Page(), 0
-    while found := TAG.search(html, at):
+    page, at, pattern = Page(), 0, TAG
+    while found := pattern.search(html, at):
+        if found[2] and not found[4]:
+            if pattern is PLAIN_TAG:
+                # No tag ends any more: the rest is text.
+                break
+            # Quotes do not pair up from here on.
+            pattern = PLAIN_TAG
+            continue
         if found.start() > at:
             page.write(html[at : found.start()])
         at = found.end()
@@ -216,7 +241,7 @@ def render(html: str) -> str:
         elif tag:
             page.start(tag, found[3])
             if tag in RAW:
-                close = re.compile(f"</{tag}[^>]*>|\\Z", re.I).search(html, at)
+                close = re.compile(f"</{tag}[^>]*+(?:>|\\Z)|\\Z", re.I).search(html, at)
                 page.write(html[at : close.start()])
                 page.end(tag)
                 at = close.end()
