@@ -2,8 +2,8 @@
 
 The rows have an order: a 64-bit key, whose upper half comes from the text and
 whose lower half comes from the id.  Equal texts are neighbours in it, so copies
-share a shard, unless a group of copies is larger than the tolerance where a
-shard ends; then the ids divide it.
+share a shard, unless keeping a group of them whole moves the end of a shard by
+more than a twentieth of a shard; then the ids divide it.
 
 The ends of the shards are found without sorting.  A round counts the exact
 bytes between evenly spaced candidate keys over all partitions.  Where no
@@ -19,21 +19,25 @@ from pyspark.sql import functions as F
 from tillroll.session import materialize
 
 TOLERANCE = 0.001
+#: How far, in shards, an end may be off so that equal texts stay together.
+WHOLE_TOLERANCE = 0.05
+ID_BITS = 32
 ROWS_PER_SLICE = 500_000
 FINER = 10
 
 
 def order_key(text: Column, doc_id: Column) -> Column:
     """The sort key: 32 bits of the text's hash above 32 bits of the id's."""
-    low = F.xxhash64(doc_id).bitwiseAND(F.lit((1 << 32) - 1))
-    return F.shiftleft(F.shiftright(F.xxhash64(text), 32), 32).bitwiseOR(low)
+    low = F.xxhash64(doc_id).bitwiseAND(F.lit((1 << ID_BITS) - 1))
+    return F.shiftleft(F.shiftright(F.xxhash64(text), ID_BITS), ID_BITS).bitwiseOR(low)
 
 
 def find_ends(rows: DataFrame, key: str, size: str, shards: int, tolerance: float = TOLERANCE) -> list[int]:
     """The ``shards`` - 1 keys at which shards begin, so that their sums of ``size`` are nearly equal.
 
     An end is as good as ``tolerance`` (a share of a shard), or as near as whole
-    rows allow.  The driver gets at most 2**10 counts for each end and round.
+    rows allow.  Keys that agree above their lowest ``ID_BITS`` bits stay together
+    as long as ``WHOLE_TOLERANCE`` is kept.  The driver gets at most 2**10 counts for each end and round.
     """
     total = rows.agg(F.sum(size)).first()[0] or 0
     slack = tolerance * total / shards
@@ -44,7 +48,8 @@ def find_ends(rows: DataFrame, key: str, size: str, shards: int, tolerance: floa
         near = rows
         if width < 64:
             near = rows.filter(F.shiftright(key, width).isin(sorted({stretch for stretch, _ in open_ends.values()})))
-        finer = max(0, width - FINER)
+        finer = max(0 if width <= ID_BITS else ID_BITS, width - FINER)
+        allowed = max(slack, WHOLE_TOLERANCE * total / shards) if finer == ID_BITS else slack
         counted = near.groupBy(F.shiftright(key, finer).alias("cell")).agg(F.sum(size).alias("size"), F.count(F.lit(1)).alias("n"))
         cells = sorted(tuple(r) for r in counted.collect())
         still = {}
@@ -57,7 +62,7 @@ def find_ends(rows: DataFrame, key: str, size: str, shards: int, tolerance: floa
                     below += held
                     continue
                 before, after = target - below, below + held - target
-                if min(before, after) > slack and n > 1 and finer:
+                if min(before, after) > allowed and n > 1 and finer:
                     still[i] = (cell, below)
                 else:
                     ends[i] = cell << finer if before <= after else (cell + 1) << finer
