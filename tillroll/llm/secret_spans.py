@@ -13,6 +13,7 @@ Everything is built-in Spark functions.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -26,6 +27,10 @@ from tillroll.llm.rows import KEY, key_columns
 Clauses = list[frozenset[str]]
 #: More alternatives than this for one stretch of an expression are not spelled out.
 SPELLED = 64
+#: Items in a stretch of a running sum.
+STRETCH = 256
+#: Texts are redacted in pages of two to this power characters.
+PAGE_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -127,6 +132,34 @@ def candidates(index: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return has.select(*KEY, F.array_compact(F.array(*kinds)).alias("_rules")).filter(F.size("_rules") > 0)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once, also where ``use`` has it inside other functions."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Go through ``items`` with a number that is 0 at first: ``step`` gives the next number and an output of type ``kind``.
+
+    Each addition to an array copies it, so every stretch of items has an array of its own.
+    """
+    none = lambda depth: F.array().cast("array<" * depth + kind + ">" * depth)
+
+    def add(state: Column, item: Column) -> Column:
+        at, out = step(state["at"], item)
+        return F.struct(at.alias("at"), F.concat(state["out"], F.array(out)).alias("out"))
+
+    def add_stretch(state: Column, stretch: Column) -> Column:
+        whole = lambda inner: F.struct(inner["at"].alias("at"), F.concat(state["out"], F.array(inner["out"])).alias("out"))
+        return F.aggregate(stretch, F.struct(state["at"].alias("at"), none(1).alias("out")), add, whole)
+
+    def cut(held: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(held), F.lit(1)), F.lit(STRETCH))
+        return F.transform(firsts, lambda first: F.slice(held, first, STRETCH))
+
+    start = F.struct(F.lit(0).alias("at"), none(2).alias("out"))
+    return F.flatten(F.aggregate(_once(items, cut), start, add_stretch, lambda state: state["out"]))
+
+
 def _spans(text: Column, rule: Rule, number: int) -> Column:
     """The matches of ``rule`` as structs of start, rule number, end, in code points."""
     pattern = F.lit(rule.pattern)
@@ -135,16 +168,14 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     parts = F.arrays_zip(
         F.transform(between, F.length).alias("gap"), F.transform(hits, F.length).alias("hit"), F.transform(sized, F.length).alias("sized")
     )
-    empty = F.array().cast("array<struct<start:int,rule:int,end:int,sized:int>>")
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
+    def place(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + part["gap"]
         end = start + F.coalesce(part["hit"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"), part["sized"].alias("sized"))
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
+        return end, F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"), part["sized"].alias("sized"))
 
     # The last part is what follows the last match, and has no length of its own.
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("out")), add, lambda state: state["out"])
+    found = _running(parts, "struct<start:int,rule:int,end:int,sized:int>", place)
     found = F.filter(found, lambda s: s["sized"] >= rule.least)
     return F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["rule"].alias("rule"), s["end"].alias("end")))
 
@@ -179,15 +210,26 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark
     """``docs`` with each secret in the text replaced by ``mark``; a column ``n_chars`` follows the text."""
     text = F.col("_text")
 
-    def cut(state: Column, span: Column) -> Column:
+    def keep(at: Column, span: Column) -> tuple[Column, Column]:
         # A span that begins inside the last one only extends it.
-        before = F.concat(state["out"], text.substr(state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
-        out = F.when(span["start"] >= state["at"], before).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
+        kept = F.when(span["start"] >= at, F.struct(at.alias("start"), span["start"].alias("end")))
+        return F.greatest(at, span["end"]), kept
+
+    kept = F.array_compact(_running(F.col("_spans"), "struct<start:int,end:int>", keep))
+    last = F.struct(F.array_max(F.transform("_spans", lambda s: s["end"])).alias("start"), F.length(text).alias("end"))
+
+    def read(pages: Column) -> Column:
+        """The kept stretches; each is looked up in the pages that hold it, not from the text's beginning."""
+
+        def stretch(s: Column) -> Column:
+            first = F.shiftright(s["start"], PAGE_BITS)
+            held = F.array_join(F.slice(pages, first + 1, F.shiftright(s["end"], PAGE_BITS) - first + 1), "")
+            return held.substr(s["start"] - F.shiftleft(first, PAGE_BITS) + 1, s["end"] - s["start"])
+
+        return F.array_join(F.transform(F.concat(kept, F.array(last)), stretch), mark)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda state: F.concat(state["out"], text.substr(state["at"] + 1, F.length(text)))
-    clean = F.when(F.size("_spans") > 0, F.aggregate("_spans", start, cut, rest)).otherwise(F.col(f"_row.`{text_col}`"))
+    pages = F.regexp_extract_all(text, F.lit("(?s).{1,%d}" % (1 << PAGE_BITS)), F.lit(0))
+    clean = F.when(F.size("_spans") > 0, _once(pages, read)).otherwise(F.col(f"_row.`{text_col}`"))
     found = find_secrets(docs, id_col, text_col).select("_row", clean.alias("_clean"))
     new = {text_col: F.col("_clean"), "n_chars": F.length("_clean").cast("bigint")}
     return found.select(*[new.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
