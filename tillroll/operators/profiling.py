@@ -264,7 +264,7 @@ def _quartiles(nums: DataFrame) -> DataFrame:
 def iqr_outliers(raw: DataFrame, factors: Sequence[float] = (1.5, 3.0)) -> DataFrame:
     """Values strictly outside q1 - k*iqr .. q3 + k*iqr, per column and fence factor."""
     nums = numbers_long(raw)
-    q = _quartiles(nums).withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = _every_column(_quartiles(nums), NUMERIC_COLUMNS, []).withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = q.select(
         "column", "q1", "q3", "iqr", F.explode(F.array(*[F.lit(float(k)) for k in factors])).alias("k")
     ).withColumn("lower", F.col("q1") - F.col("k") * F.col("iqr")).withColumn("upper", F.col("q3") + F.col("k") * F.col("iqr"))

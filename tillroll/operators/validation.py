@@ -17,7 +17,8 @@ from tillroll.functions import (
 from tillroll.operators.cleaning import PRESENT_PREFIX, clean_transactions, cleaned_column, read_nulls
 from tillroll.session import materialize
 from tillroll.schema import (
-    CATEGORICAL_COLUMNS, NONZERO_COLUMNS, NUMERIC_COLUMNS, ROW_ID, SOURCE_COLUMNS, VALIDATED_COLUMNS,
+    CATEGORICAL_COLUMNS, NONZERO_COLUMNS, NUMERIC_COLUMNS, ROW_ID, SOURCE_COLUMNS, TEXT_COLUMNS,
+    VALIDATED_COLUMNS,
 )
 
 ERRORS_COL = "Validation_Errors"
@@ -122,6 +123,33 @@ def validation_metrics(validated: DataFrame) -> DataFrame:
     )
 
 
+def error_hotspots(validated: DataFrame, columns: list[str] = TEXT_COLUMNS, fewer_than: int = 200) -> DataFrame:
+    """How often each validation error comes with each value of the category columns.
+
+    Categories are those of ``columns`` with ``fewer_than`` so many distinct values.  ``lift`` compares a value's
+    share of rows with the error to that of all rows.  Sketches rule out the columns with far more values, so
+    names or addresses are never shuffled; the others are counted exactly.  Rows are counted by value and
+    combination of errors first, so a frequent value costs one row for each combination.
+    """
+    sketches = validated.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, 14)).alias(c) for c in columns]).first()
+    # The sketches are off by 1% or so.  One column at least is needed; the exact count judges it.
+    near = [c for c in columns if (sketches[c] or 0) < 1.2 * fewer_than] or columns[:1]
+    cells = validated.unpivot(["_errors"], near, "column", "value").filter("value IS NOT NULL")
+    counts = materialize(cells.groupBy("column", "value", "_errors").agg(F.count(F.lit(1)).alias("_n")))
+    values = counts.groupBy("column", "value").agg(F.sum("_n").alias("rows"))
+    few = values.groupBy("column").agg(F.count(F.lit(1)).alias("_values")).filter(F.col("_values") < fewer_than)
+    flagged = counts.select("column", "value", F.explode("_errors").alias("message"), "_n")
+    flagged = flagged.groupBy("column", "value", "message").agg(F.sum("_n").alias("flagged"))
+    overall = validated.groupBy("_errors").agg(F.count(F.lit(1)).alias("_n"))
+    overall = overall.select(F.explode("_errors").alias("message"), "_n").groupBy("message").agg(F.sum("_n").alias("_with"))
+    total = validated.select(F.count(F.lit(1))).scalar()
+    share = F.col("flagged") / F.col("rows")
+    return flagged.join(values, ["column", "value"]).join(few, "column", "left_semi").join(overall, "message").select(
+        "column", "value", "message", "rows", "flagged",
+        (F.col("flagged") * 100.0 / F.col("rows")).alias("rate_pct"), (share / (F.col("_with") / total)).alias("lift"),
+    )
+
+
 # ----------------------------------------------------------------------------
 # Single-rule flags over the landed rows.
 # ----------------------------------------------------------------------------

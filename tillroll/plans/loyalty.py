@@ -42,7 +42,9 @@ def convert_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_loyalty_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed with amounts imputed, repeats removed and dates parsed."""
+    """Feed with amounts imputed, repeats removed and dates parsed; stores how many rows each step changed."""
+    report = loyalty.prepare_report(_feed(spark, data_dir))
+    sinks.write_table(report, os.path.join(output_root(spark), "loyalty_feed", "preparation"), partitions=1)
     return _prepared(spark, data_dir)
 
 

@@ -134,6 +134,11 @@ def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validation_metrics(validated_rows(spark, data_dir))
 
 
+def error_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which countries, brands, payment methods and other categories carry each validation error unusually often."""
+    return validation.error_hotspots(materialize(validated_rows(spark, data_dir)))
+
+
 def good_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows that pass every rule (the input of the warehouse and loyalty jobs)."""
     return validation.good_rows(_raw(spark, data_dir))

@@ -3,6 +3,7 @@ customer value over the shared orders table."""
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.errors import AnalysisException
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import exact_sum
-from tillroll.operators import baskets, history, validation, warehouse
+from tillroll.operators import baskets, demand, history, validation, warehouse
 from tillroll.session import materialize, output_root
 from tillroll.sources import sinks
 from tillroll.sources.tables import read_landed, read_loyalty_feed, read_orders
@@ -262,3 +263,11 @@ def order_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
         "o_custkey", "o_orderkey", F.to_date("o_orderdate").alias("_day"), F.col("o_totalprice").cast("double").alias("_total")
     )
     return customer_value(orders, "o_custkey", "o_orderkey", "_day", "_total")
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, as_of: datetime.date = datetime.date(2025, 1, 1)) -> DataFrame:
+    """Units of every product type in the next four weeks, and in a test on the last four; stores the test's errors."""
+    sales = _good(spark, data_dir)
+    forecast = materialize(demand.forecast_units(sales, "Product_Type", "Date", "Total_Purchases", as_of))
+    sinks.write_table(demand.forecast_errors(forecast), os.path.join(output_root(spark), "demand", "test_errors"), partitions=1)
+    return forecast.drop("last_units")
