@@ -8,6 +8,8 @@ joined back on the row values, never with a window over the copies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,11 +48,22 @@ def with_copy_groups(df: DataFrame, cols: list[str], key: str = ROW_ID) -> DataF
     )
 
 
-def _join_messages(msgs: Column) -> Column:
+def join_messages(msgs: Column) -> Column:
     """Each message followed by '; ', or null when there is none."""
     return F.when(F.size(msgs) > 0, F.concat(F.array_join(msgs, "; "), F.lit("; ")))
 
 
+def error_messages(invalid: Callable[[str], Column], duplicate: Column) -> Column:
+    """The messages of a cleaned row in rule order; ``invalid`` tells whether cleaning a column failed."""
+    any_null = F.lit(False)
+    for c in SOURCE_COLUMNS:
+        any_null = any_null | F.col(c).isNull()
+    msgs = [F.when(invalid(c), F.lit(f"Invalid {c}")) for c in VALIDATED_COLUMNS]
+    msgs += [F.when(any_null, F.lit("Missing values")), F.when(duplicate, F.lit("Duplicate"))]
+    msgs += [F.when(F.col(c) == 0, F.lit(f"Zero {c}")) for c in NONZERO_COLUMNS]
+    return F.array_compact(F.array(*msgs))
+
+
 def validate(raw: DataFrame) -> DataFrame:
     """Clean every row and collect its validation errors in rule order.
 
@@ -65,18 +78,10 @@ def validate(raw: DataFrame) -> DataFrame:
     # duplicate aggregation and the join back read the same cleaned rows.
     cleaned = materialize(clean_transactions(raw, keep_presence=True))
     grouped = with_copy_groups(cleaned, SOURCE_COLUMNS)
-    msgs = [
-        F.when(F.col(PRESENT_PREFIX + c) & F.col(c).isNull(), F.lit(f"Invalid {c}")) for c in VALIDATED_COLUMNS
-    ]
-    any_null = F.lit(False)
-    for c in SOURCE_COLUMNS:
-        any_null = any_null | F.col(c).isNull()
-    msgs.append(F.when(any_null, F.lit("Missing values")))
-    msgs.append(F.when(F.col(ROW_ID) > F.col("_first"), F.lit("Duplicate")))
-    msgs += [F.when(F.col(c) == 0, F.lit(f"Zero {c}")) for c in NONZERO_COLUMNS]
-    errors = F.array_compact(F.array(*msgs))
+    invalid = lambda c: F.col(PRESENT_PREFIX + c) & F.col(c).isNull()
+    errors = error_messages(invalid, F.col(ROW_ID) > F.col("_first"))
     return grouped.select(
-        ROW_ID, *SOURCE_COLUMNS, errors.alias("_errors"), _join_messages(errors).alias(ERRORS_COL)
+        ROW_ID, *SOURCE_COLUMNS, errors.alias("_errors"), join_messages(errors).alias(ERRORS_COL)
     )
 
 
@@ -270,7 +275,7 @@ def audit_problem_rows(raw: DataFrame) -> DataFrame:
     """Rows with at least one issue: row_id, Date_parsed, Time_parsed, Data_Quality_Issues."""
     audited = audit_issues(raw)
     return audited.filter(F.size("_issues") > 0).select(
-        ROW_ID, "Date_parsed", "Time_parsed", _join_messages(F.col("_issues")).alias(ISSUES_COL)
+        ROW_ID, "Date_parsed", "Time_parsed", join_messages(F.col("_issues")).alias(ISSUES_COL)
     )
 
 

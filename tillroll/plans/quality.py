@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import profile_null
-from tillroll.operators import cleaning, validation
+from tillroll.operators import cleaning, repair, validation
 from tillroll.schema import ROW_ID, SOURCE_COLUMNS
 from tillroll.session import materialize, output_root
 from tillroll.sources import csv as csv_source
@@ -185,6 +185,26 @@ def clean_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.unionByName(bad)
 
 
+def run_repair(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Repair the quarantine that ``run_cleaning`` stored at ``paths`` and return every row that it held.
+
+    Rows without remaining errors are added to the clean table, the others stay in quarantine.  If the job
+    ends between the two writes, the next run finds the added rows to be copies and does not add them again.
+    """
+    good, bad = sinks.read_back(spark, paths["clean"]), sinks.read_back(spark, paths["quarantine"])
+    repaired = materialize(repair.repair_rows(good, bad))
+    right, wrong = validation.split_good_bad(repaired)
+    right.write.mode("append").parquet(paths["clean"])
+    sinks.write_table(wrong, paths["quarantine"])
+    sinks.write_table(repair.repaired_cells(repaired), os.path.join(os.path.dirname(paths["clean"]), "repaired_cells"), partitions=1)
+    return repaired
+
+
+def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the landed rows, repair the quarantined ones and move those now right to the clean table."""
+    return run_repair(spark, run_cleaning(_raw(spark, data_dir), os.path.join(output_root(spark), "repair")))
+
+
 # --- raw CSV exports ------------------------------------------------------------
 
 def detect_export_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
