@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import history, loyalty, validation
+from tillroll.operators import history, loyalty, repurchase, validation
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.schema import NUMERIC_COLUMNS, ROW_ID, SOURCE_COLUMNS
 from tillroll.session import materialize, output_root
@@ -236,3 +236,12 @@ def customer_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between RFM segments from one quarter to the next."""
     path = run_segment_migration(_prepared(spark, data_dir), os.path.join(output_root(spark), "loyalty"))
     return history.count_moves(sinks.read_back(spark, path))
+
+
+# --- chances of another purchase -------------------------------------------------------
+
+def repurchase_chances(spark: SparkSession, data_dir: str, as_of: datetime.date = datetime.date(2025, 1, 1)) -> DataFrame:
+    """Each customer's chance of buying within 60 days of ``as_of``, and of a test date before it; stores how good the test's are."""
+    chances = materialize(repurchase.repurchase_chances(_prepared(spark, data_dir), "customer_id", "transaction_day", as_of))
+    sinks.write_table(repurchase.accuracy(chances), os.path.join(output_root(spark), "repurchase", "test_accuracy"), partitions=1)
+    return chances.drop("purchases")

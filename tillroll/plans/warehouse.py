@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import exact_sum
-from tillroll.operators import baskets, demand, history, validation, warehouse
+from tillroll.operators import baskets, demand, history, people, validation, warehouse
 from tillroll.session import materialize, output_root
 from tillroll.sources import sinks
 from tillroll.sources.tables import read_landed, read_loyalty_feed, read_orders
@@ -101,6 +101,15 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.recommend_products(_good(spark, data_dir), "Customer_ID", "products", k=10)
 
 
+def people_behind_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who made each purchase; stores the customer ids that several people use and the people who use several ids."""
+    found = materialize(people.people_behind_purchases(materialize(_good(spark, data_dir))))
+    out_dir = os.path.join(output_root(spark), "people")
+    sinks.write_table(people.shared_ids(found), os.path.join(out_dir, "shared_ids"))
+    sinks.write_table(people.people_with_several_ids(found), os.path.join(out_dir, "people_with_several_ids"))
+    return found
+
+
 # --- loads ------------------------------------------------------------------------
 
 class KeyViolation(RuntimeError):
