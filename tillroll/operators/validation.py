@@ -64,7 +64,7 @@ def error_messages(invalid: Callable[[str], Column], duplicate: Column) -> Colum
     return F.array_compact(F.array(*msgs))
 
 
-def validate(raw: DataFrame) -> DataFrame:
+def validate(raw: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Clean every row and collect its validation errors in rule order.
 
     Rules: 'Invalid <col>' for present cells whose cleaning fails (Date, Time,
@@ -73,11 +73,19 @@ def validate(raw: DataFrame) -> DataFrame:
     30 cleaned values; 'Zero <col>' for the measures that must not be zero.
     Returns row_id, the 30 cleaned columns, ``_errors`` (array) and
     Validation_Errors (text or null).
+
+    ``earlier`` holds rows that were cleaned before, with smaller row ids.  New rows can be
+    duplicates of them too; only those that have a copy among the new rows are shuffled.
     """
     # Cleaning is the costly, regex-bound part; it is stored once so that the
     # duplicate aggregation and the join back read the same cleaned rows.
     cleaned = materialize(clean_transactions(raw, keep_presence=True))
-    grouped = with_copy_groups(cleaned, SOURCE_COLUMNS)
+    rows = cleaned.withColumn("_new", F.lit(True))
+    if earlier is not None:
+        same = [earlier[c].eqNullSafe(cleaned[c]) for c in SOURCE_COLUMNS]
+        copied = earlier.join(cleaned, same, "left_semi").select(ROW_ID, *SOURCE_COLUMNS)
+        rows = rows.unionByName(copied, allowMissingColumns=True)
+    grouped = with_copy_groups(rows, SOURCE_COLUMNS).filter("_new")
     invalid = lambda c: F.col(PRESENT_PREFIX + c) & F.col(c).isNull()
     errors = error_messages(invalid, F.col(ROW_ID) > F.col("_first"))
     return grouped.select(

@@ -139,14 +139,10 @@ def _stored_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
-def run_keyed_load(good: DataFrame, root: str, ingested_at: str | None = None, database: str | None = None) -> dict[str, str]:
-    """Build the five keyed tables, check every key, then store parents before children.
-
-    With ``database``, SQL finds the stored tables there by their names.
+def build_keyed_tables(good: DataFrame, ingested_at: str | None = None) -> dict[str, DataFrame]:
+    """The five keyed tables, not stored yet.  Raises ``KeyViolation`` if a primary or foreign key is broken.
 
-    The clean rows and the sales fact are checkpointed so the checks and the
-    writes read the same rows.  Any key violation stops the load before the
-    first write.
+    The clean rows and the sales fact are checkpointed so the checks and later writes read the same rows.
     """
     good = materialize(good)
     sales = materialize(warehouse.sales_transactions(good, ingested_at))
@@ -160,12 +156,22 @@ def run_keyed_load(good: DataFrame, root: str, ingested_at: str | None = None, d
     problems = _key_report(tables)
     if problems:
         raise KeyViolation("; ".join(problems))
+    return tables
+
+
+def store_keyed_tables(tables: dict[str, DataFrame], root: str, database: str | None = None) -> dict[str, str]:
+    """Store parents before children; with ``database``, SQL finds the stored tables there by their names."""
     paths = sinks.write_tables(tables, root, order=warehouse.KEYED_TABLES)
     if database:
-        sinks.name_tables(good.sparkSession, database, paths)
+        sinks.name_tables(tables["sales_transactions"].sparkSession, database, paths)
     return paths
 
 
+def run_keyed_load(good: DataFrame, root: str, ingested_at: str | None = None, database: str | None = None) -> dict[str, str]:
+    """Build the five keyed tables and store them.  Any key violation stops the load before the first write."""
+    return store_keyed_tables(build_keyed_tables(good, ingested_at), root, database)
+
+
 def _note_source(spark: SparkSession, root: str, data_dir: str | None) -> None:
     sinks.write_table(spark.createDataFrame([(data_dir,)], "data_dir string"), os.path.join(root, "load_source"), partitions=1)
 
