@@ -36,7 +36,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each document goes in training sequences."""
+    """Training sequences: the token ids of each piece of a document, and their place in a sequence."""
     return packing.pack_documents(docs, "doc_id", "text", queries.tokenizer_file("word_bpe_49k.json").decode())
 
 

@@ -194,15 +194,14 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = CAPACITY
             columns = [*batch.columns, pa.array(places[:, 0] + base), pa.array(places[:, 1])]
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in schema])
 
-    spread = F.xxhash64(*pieces.columns)
+    spread = F.xxhash64(*[name for name, kind in pieces.dtypes if kind != "binary"])
     dealt = pieces.repartition(tasks, spread).sortWithinPartitions(spread)
     return map_arrow(dealt, fill, schema)
 
 
 def pack_documents(docs: DataFrame, id_col: str, text_col: str, tokenizer_json: str, capacity: int = CAPACITY) -> DataFrame:
-    """The packing plan of ``docs``: (doc_id, piece, start, length, ids_crc32, sequence_id, offset) for each piece.
+    """The packed pieces of ``docs``: (doc_id, piece, start, length, ids, sequence_id, offset).
 
-    ``tokenize_pieces`` gives the ids that the plan places; ``ids_crc32`` ties the two together.
+    The ids of a sequence's pieces, in the order of their offsets, are the sequence.
     """
-    pieces = tokenize_pieces(docs, id_col, text_col, tokenizer_json, capacity)
-    return pack(materialize(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")), capacity=capacity)
+    return pack(materialize(tokenize_pieces(docs, id_col, text_col, tokenizer_json, capacity)), capacity=capacity)
