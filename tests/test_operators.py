@@ -415,3 +415,13 @@ def test_cells_that_fail_their_columns_kind(spark):
     assert (report["Date"].unparsable_count, report["Date"].sample_unparsable_values) == (2, "abc123")
     assert (report["Amount"].unparsable_pct, report["Amount"].sample_unparsable_values) == (10.0, "12x")
     assert all(r.unparsable_count == sum(c in failed for failed in rows.values()) for c, r in report.items())
+
+
+def test_unparsable_cells_are_found_without_a_shuffle(spark):
+    """The sample of a column that seldom fails comes from all rows, that of the others from the first."""
+    raw = landed(spark, [{"Amount": f"{i}x" if i % 2 else "5", "Total_Amount": "12?" if i in (3, 38) else "7"} for i in range(40)])
+    report = {r.column: r for r in profiling.unparsable_report(raw, samples=2, early_rows=10).collect()}
+    assert (report["Amount"].unparsable_count, report["Amount"].sample_unparsable_values) == (20, "1x | 3x")
+    assert (report["Total_Amount"].unparsable_count, report["Total_Amount"].sample_unparsable_values) == (2, "12?")
+    plan = profiling.unparsable_rows(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
