@@ -425,3 +425,15 @@ def test_unparsable_cells_are_found_without_a_shuffle(spark):
     assert (report["Total_Amount"].unparsable_count, report["Total_Amount"].sample_unparsable_values) == (2, "12?")
     plan = profiling.unparsable_rows(raw)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_copies_with_repeated_and_null_keys(spark, monkeypatch):
+    """Few copies are sent to every task, many are shuffled; both give each row its group."""
+    rows = [(1, "a", None), (2, "a", None), (2, None, "a"), (None, "a", None), (5, "b", "b"), (5, "b", "b"), (6, "c", "c")]
+    df = spark.createDataFrame(rows, "row_id bigint, x string, y string")
+    want = sorted([(1, "a", 1, 3), (2, "a", 1, 3), (2, None, 2, 1), (None, "a", 1, 3), (5, "b", 5, 2), (5, "b", 5, 2), (6, "c", 6, 1)], key=str)
+    for few in (1_000_000, 0):
+        monkeypatch.setattr(validation, "FEW_ROWS", few)
+        got = validation.with_copy_groups(df, ["x", "y"])
+        assert sorted([(r.row_id, r.x, r._first, r._copies) for r in got.collect()], key=str) == want
+        assert few == 0 or "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
