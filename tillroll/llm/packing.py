@@ -194,7 +194,7 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = CAPACITY
             columns = [*batch.columns, pa.array(places[:, 0] + base), pa.array(places[:, 1])]
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in schema])
 
-    spread = F.xxhash64(*[name for name, kind in pieces.dtypes if kind != "binary"])
+    spread = F.xxhash64(*[F.crc32(name) if kind == "binary" else name for name, kind in pieces.dtypes])
     dealt = pieces.repartition(tasks, spread).sortWithinPartitions(spread)
     return map_arrow(dealt, fill, schema)
 
