@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import LATIN_END, Remembered, byte_letters
@@ -199,9 +199,14 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = CAPACITY
     return map_arrow(dealt, fill, schema)
 
 
-def pack_documents(docs: DataFrame, id_col: str, text_col: str, tokenizer_json: str, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, id_col: str, text_col: str, tokenizer_json: str, capacity: int = CAPACITY, kept: Column | None = None
+) -> DataFrame:
     """The packed pieces of ``docs``: (doc_id, piece, start, length, ids, sequence_id, offset).
 
-    The ids of a sequence's pieces, in the order of their offsets, are the sequence.
+    The ids of a sequence's pieces, in the order of their offsets, are the sequence.  ``kept`` is what to carry in
+    place of ``ids`` where less will do, such as their checksum; ids take far more disk.
     """
-    return pack(materialize(tokenize_pieces(docs, id_col, text_col, tokenizer_json, capacity)), capacity=capacity)
+    pieces = tokenize_pieces(docs, id_col, text_col, tokenizer_json, capacity)
+    pieces = pieces.select("doc_id", "piece", "start", "length", "ids" if kept is None else kept)
+    return pack(materialize(pieces), capacity=capacity)

@@ -31,8 +31,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 4096 tokens."""
     tokenizer = tokenizer_file("word_bpe_49k.json").decode()
-    placed = packing.pack_documents(read_table(spark, data_dir, "documents"), "doc_id", "text", tokenizer)
-    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack_documents(docs, "doc_id", "text", tokenizer, kept=F.crc32("ids").alias("ids_crc32"))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
