@@ -1,6 +1,7 @@
 """Column functions against hand-derived cases, including odd values."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -41,6 +42,13 @@ def test_parse_date_rejects(spark):
     assert apply(spark, parse_date, bad) == [None] * len(bad)
 
 
+def test_parse_date_is_small_enough_for_the_jvm_to_compile(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, which makes each row far slower."""
+    spark.range(1).select(parse_date(F.col("id").cast("string"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:\s*(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_parse_mixed_date(spark):
     vals = ["01-01-68", "01-01-69", "2024-05-08", "5/8/2024", "20240508", "May 8, 2024", "5/8/24", "2024-5-8", None]
     assert apply(spark, parse_mixed_date, vals) == [
