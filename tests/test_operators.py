@@ -437,3 +437,16 @@ def test_copies_with_repeated_and_null_keys(spark, monkeypatch):
         got = validation.with_copy_groups(df, ["x", "y"])
         assert sorted([(r.row_id, r.x, r._first, r._copies) for r in got.collect()], key=str) == want
         assert few == 0 or "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaned_rows_are_stored_with_small_methods(spark, monkeypatch):
+    """The long cleaning projection runs without whole-stage code; the session's own setting comes back."""
+    from tillroll import session
+
+    setting = "spark.sql.codegen.wholeStage"
+    seen = []
+    store = session.materialize
+    monkeypatch.setattr(session, "materialize", lambda df: seen.append(spark.conf.get(setting)) or store(df))
+    before = spark.conf.get(setting)
+    assert session.materialize_wide(spark.range(3)).count() == 3
+    assert seen == ["false"] and spark.conf.get(setting) == before
