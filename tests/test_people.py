@@ -63,3 +63,12 @@ def test_long_chain_and_random_matches(spark):
 
 def test_no_purchases(spark):
     assert people.people_behind_purchases(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_only_shared_identities_are_linked(spark, monkeypatch):
+    """Emails, phones and names that one purchase alone has never reach the search for groups."""
+    sizes = []
+    search = people.connected_groups
+    monkeypatch.setattr(people, "connected_groups", lambda links: sizes.append(links.filter("a != b").count()) or search(links))
+    check(spark, [(i, f"c{i}", f"n{i}", f"e{i // 2 if i < 4 else i}", f"p{i}") for i in range(1, 51)])
+    assert sizes == [1]

@@ -21,15 +21,17 @@ PLACEHOLDERS = ["-", "?"]
 def connected_groups(links: DataFrame) -> DataFrame:
     """(node, group) for every node of ``links`` (a, b): nodes have the same group if a chain of links joins them.
 
-    Each pass merges every node into whichever of itself and its neighbours comes first in an order drawn anew.
-    So the nodes left become fewer by a constant factor on average, also along a chain, and the
-    number of passes grows with the logarithm of the table.  The group is one of its nodes.
+    Each pass merges every node into whichever of itself and its neighbours comes first: by turns in the nodes' own order
+    and in one drawn anew.  The first joins all nodes around a smaller one at once.  The second makes the nodes left fewer by
+    a constant factor on average, also along a chain, so the number of passes grows with the logarithm of the table.
+    The group is one of its nodes.
     """
     apart = links.filter("a != b")
     edges = materialize(apart.unionByName(apart.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     merges = []
     while not edges.isEmpty():
-        place = lambda c: F.struct(F.xxhash64(c, F.lit(len(merges))).alias("order"), F.col(c).alias("node"))
+        order = lambda c: F.xxhash64(c, F.lit(len(merges))) if len(merges) % 2 else F.col(c)
+        place = lambda c: F.struct(order(c).alias("order"), F.col(c).alias("node"))
         nearest = edges.groupBy("a").agg(F.min(place("b")).alias("_near"))
         merges.append(materialize(nearest.select(F.col("a").alias("node"), F.least("_near", place("a"))["node"].alias("group"))))
         for end in ("a", "b"):
@@ -61,19 +63,22 @@ def _identities() -> Column:
 def people_behind_purchases(rows: DataFrame) -> DataFrame:
     """(row_id, customer_id, person_id): purchases with the same email, phone, or customer id and name are one person's.
 
-    So are purchases that a chain of such matches joins.  ``person_id`` is the person's smallest row id.  Links run between
-    emails, phones and names, not between purchases, so a customer's many purchases count once.
+    So are purchases that a chain of such matches joins.  ``person_id`` is the person's smallest row id.  Every purchase is
+    linked to the first one with the same email, phone or name; what only one purchase has makes no link.
     """
-    known = materialize(rows.select(ROW_ID, F.col("Customer_ID").alias("customer_id"), _identities().alias("_all")))
-    pairs = F.arrays_zip(F.slice("_all", 1, 2).alias("a"), F.slice("_all", 2, 2).alias("b"))
-    links = known.select(F.explode(pairs).alias("l")).select("l.a", "l.b").filter("b IS NOT NULL").distinct()
-    # Any one identity leads to the person; the first is taken.
-    mine = known.select(ROW_ID, "customer_id", F.get("_all", F.lit(0)).alias("node"))
-    first = mine.filter("node IS NOT NULL").groupBy("node").agg(F.min(ROW_ID).alias("_first"))
-    grouped = materialize(first.join(connected_groups(links), "node", "left").withColumn("group", F.coalesce("group", "node")))
-    persons = materialize(grouped.groupBy("group").agg(F.min("_first").alias("person_id")))
+    known = materialize(rows.select(
+        F.monotonically_increasing_id().alias("node"), ROW_ID, F.col("Customer_ID").alias("customer_id"), _identities().alias("_all")
+    ))
+    said = known.select("node", F.inline("_all"))
+    # The value comes first because rows are sorted by it fastest.
+    same = ["value", "within", "kind"]
+    firsts = said.groupBy(*same).agg(F.min("node").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    links = said.join(materialize(firsts), same).select(F.col("node").alias("a"), F.col("_first").alias("b"))
+    purchases = known.drop("_all")
+    grouped = materialize(purchases.join(connected_groups(links), "node").select("node", "group", ROW_ID))
+    persons = materialize(grouped.groupBy("group").agg(F.min(ROW_ID).alias("person_id")))
     found = materialize(grouped.join(persons, "group").select("node", "person_id"))
-    return mine.join(found, "node", "left").select(ROW_ID, "customer_id", F.coalesce("person_id", ROW_ID).alias("person_id"))
+    return purchases.join(found, "node", "left").select(ROW_ID, "customer_id", F.coalesce("person_id", ROW_ID).alias("person_id"))
 
 
 def shared_ids(people: DataFrame) -> DataFrame:

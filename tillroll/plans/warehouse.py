@@ -103,7 +103,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def people_behind_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who made each purchase; stores the customer ids that several people use and the people who use several ids."""
-    found = materialize(people.people_behind_purchases(materialize(_good(spark, data_dir))))
+    found = materialize(people.people_behind_purchases(_good(spark, data_dir)))
     out_dir = os.path.join(output_root(spark), "people")
     sinks.write_table(people.shared_ids(found), os.path.join(out_dir, "shared_ids"))
     sinks.write_table(people.people_with_several_ids(found), os.path.join(out_dir, "people_with_several_ids"))
