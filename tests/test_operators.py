@@ -450,3 +450,16 @@ def test_cleaned_rows_are_stored_with_small_methods(spark, monkeypatch):
     before = spark.conf.get(setting)
     assert session.materialize_wide(spark.range(3)).count() == 3
     assert seen == ["false"] and spark.conf.get(setting) == before
+
+
+def test_reports_from_shared_counts_are_the_same(spark):
+    """Reports that share one count of the cells or one summary of the measures say what they say alone."""
+    odd = [{"Amount": a, "City": c} for a in ("1", "1.0", "-0", "0", "x", "NA", None, "7") for c in ("Norbury", " ", "?", None, "norbury")]
+    raw = landed(spark, odd).coalesce(1)
+    cells, summary = profiling.count_cells(raw), profiling.numeric_summary(raw)
+    rows = lambda df: [tuple(r) for r in df.collect()]
+    for name in ("column_profile", "cardinality_report", "categorical_summary", "value_distribution", "top_values", "category_counts"):
+        report = getattr(profiling, name)
+        assert rows(report(raw, cells=cells)) == rows(report(raw)), name
+    for report in (profiling.advanced_stats, profiling.distribution_shape):
+        assert rows(report(raw, summary)) == rows(report(raw))
