@@ -463,3 +463,11 @@ def test_reports_from_shared_counts_are_the_same(spark):
         assert rows(report(raw, cells=cells)) == rows(report(raw)), name
     for report in (profiling.advanced_stats, profiling.distribution_shape):
         assert rows(report(raw, summary)) == rows(report(raw))
+
+
+def test_audit_reports_share_their_issues(spark):
+    """The three audit reports say the same from issues found once."""
+    raw = landed(spark, [{}, {"row_id": 3}, {"Amount": "0"}, {"Amount": "-2", "City": " "}, {"Date": "soon"}])
+    audited = validation.audit_issues(raw)
+    for report in (validation.audit_problem_rows, validation.quality_score, validation.issue_breakdown):
+        assert sorted(report(raw, audited).collect()) == sorted(report(raw).collect())
