@@ -471,3 +471,13 @@ def test_audit_reports_share_their_issues(spark):
     audited = validation.audit_issues(raw)
     for report in (validation.audit_problem_rows, validation.quality_score, validation.issue_breakdown):
         assert sorted(report(raw, audited).collect()) == sorted(report(raw).collect())
+
+
+def executed_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_unparsable_cells_are_judged_once(spark):
+    raw = landed(spark, [{"row_id": i, "Date": "abc123"} for i in range(1, 4)])
+    filters = [line for line in executed_plan(profiling.unparsable_rows(raw)).splitlines() if "Filter (" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
