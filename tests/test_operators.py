@@ -1,6 +1,7 @@
 """Operators against brute-force results and hand-derived cases on rows built here."""
 
 import datetime as dt
+import re
 import math
 import random
 
@@ -481,3 +482,11 @@ def test_unparsable_cells_are_judged_once(spark):
     raw = landed(spark, [{"row_id": i, "Date": "abc123"} for i in range(1, 4)])
     filters = [line for line in executed_plan(profiling.unparsable_rows(raw)).splitlines() if "Filter (" in line]
     assert filters and not any("RLIKE" in line for line in filters)
+
+
+def test_invalid_cells_are_judged_in_small_methods(spark):
+    raw = landed(spark, [{"row_id": 1, "Amount": "-5"}, {"row_id": 2}])
+    found = validation.flag_invalid_cells(raw)
+    assert [(r.row_id, r.column, r.value) for r in found.collect()] == [(1, "Amount", "-5")]
+    # A star marks what is put into one method.
+    assert not any("RLIKE" in line for line in executed_plan(found).splitlines() if re.match(r"\W*\*\(\d+\)", line))
