@@ -490,3 +490,11 @@ def test_invalid_cells_are_judged_in_small_methods(spark):
     assert [(r.row_id, r.column, r.value) for r in found.collect()] == [(1, "Amount", "-5")]
     # A star marks what is put into one method.
     assert not any("RLIKE" in line for line in executed_plan(found).splitlines() if re.match(r"\W*\*\(\d+\)", line))
+
+
+def test_type_suggestions_take_first_cells_without_a_window(spark):
+    raw = landed(spark, [{"row_id": i, "Name": None if i < 3 else "a-b" if i in (4, 6) else "ab", "City": "x/y" if i == 6 else "xy"} for i in range(1, 7)])
+    first = {r.column for r in profiling.suggest_types(raw, sample=2).collect()}
+    assert "Name" in first and "City" not in first
+    assert "City" in {r.column for r in profiling.suggest_types(raw, sample=6).collect()}
+    assert "Window" not in executed_plan(profiling.suggest_types(raw))

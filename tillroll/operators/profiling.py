@@ -12,6 +12,7 @@ distributed (``ordering.exact_quantiles``).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -644,13 +645,17 @@ def unparsable_rows(raw: DataFrame) -> DataFrame:
 
 
 def suggest_types(raw: DataFrame, sample: int = 20) -> DataFrame:
-    """'numeric' for measures; 'possible_datetime' when a column's first non-null cells hold - / or :."""
+    """'numeric' for measures; 'possible_datetime' when a column's first non-null cells hold - / or :.
+
+    Each column's first cells are a limit of their own, so no task holds or sorts more than ``sample`` of them.
+    """
     view = profiled_view(raw)
-    others = [c for c in SOURCE_COLUMNS if c not in NUMERIC_COLUMNS]
-    long = _long(view, others, key=ROW_ID).filter(F.col("value").isNotNull())
-    w = Window.partitionBy("column").orderBy(ROW_ID)
-    first = long.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= sample)
-    cues = first.groupBy("column").agg(F.bool_or(F.col("value").rlike("[-/:]")).alias("_cue")).filter("_cue")
+
+    def cue(c: str) -> DataFrame:
+        first = view.select(ROW_ID, F.col(c).alias("value")).filter("value IS NOT NULL").orderBy(ROW_ID).limit(sample)
+        return first.agg(F.bool_or(F.col("value").rlike("[-/:]")).alias("_cue")).select(F.lit(c).alias("column"), "_cue")
+
+    cues = reduce(DataFrame.unionByName, [cue(c) for c in SOURCE_COLUMNS if c not in NUMERIC_COLUMNS]).filter("_cue")
     numeric = raw.sparkSession.createDataFrame([(c, "numeric") for c in NUMERIC_COLUMNS], "column string, suggested_type string")
     dated = cues.select("column", F.lit("possible_datetime").alias("suggested_type"))
     return _order_by_schema(numeric.unionByName(dated), SOURCE_COLUMNS)
